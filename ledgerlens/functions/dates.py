@@ -42,12 +42,10 @@ def months_between_starts(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (month_index(later) - month_index(earlier)).cast("int")
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(c: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock (time-zone free) timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(c).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c).cast("timestamp_ntz"))
 
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:

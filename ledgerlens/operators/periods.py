@@ -21,7 +21,10 @@ from ledgerlens.functions.numeric import ratio
 from ledgerlens.functions.spine import day_spine, month_spine
 from ledgerlens.sources import clean
 
-_ZERO = F.lit(0).cast("long")
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("long")
 
 
 def _zero_money(c: str) -> F.Column:
@@ -43,7 +46,7 @@ def contract_activity_monthly(subs: DataFrame, calendar: DataFrame, month: str =
     )
     cols = ["active_contracts", "new_contracts", "churned_contracts"]
     return F.broadcast(months).join(counts, "month", "left").select(
-        "month", *[F.coalesce(c, _ZERO).alias(c) for c in cols]
+        "month", *[F.coalesce(c, _zero()).alias(c) for c in cols]
     )
 
 
@@ -61,7 +64,7 @@ def customer_activity_monthly(subs: DataFrame, start: dt.date, end: dt.date) ->
     )
     cols = ["active_customers", "new_customers", "churned_customers"]
     out = F.broadcast(month_spine(subs.sparkSession, start, end)).join(counts, "month", "left")
-    out = out.select("month", *[F.coalesce(c, _ZERO).alias(c) for c in cols])
+    out = out.select("month", *[F.coalesce(c, _zero()).alias(c) for c in cols])
     return out.withColumn("net_change", F.col("new_customers") - F.col("churned_customers"))
 
 
@@ -79,8 +82,8 @@ def monthly_mrr(subs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     out = F.broadcast(month_spine(subs.sparkSession, start, end)).join(counts, "month", "left")
     return out.select(
         "month",
-        F.coalesce("active_customers", _ZERO).alias("active_customers"),
-        F.coalesce("active_subscriptions", _ZERO).alias("active_subscriptions"),
+        F.coalesce("active_customers", _zero()).alias("active_customers"),
+        F.coalesce("active_subscriptions", _zero()).alias("active_subscriptions"),
         _zero_money("mrr"),
     )
 
@@ -129,7 +132,7 @@ def dau_rolling_avg(events: DataFrame, days: int = 7, time: str = "event_time")
     lo, hi = dau.agg(F.min("day")).scalar(), dau.agg(F.max("day")).scalar()
     spine = events.sparkSession.range(1).select(F.explode(F.sequence(lo, hi, F.expr("interval 1 day"))).alias("day"))
     out = F.broadcast(spine).join(dau, "day", "left").select(
-        F.col("day").alias("event_date"), F.coalesce("daily_active_users", _ZERO).alias("daily_active_users")
+        F.col("day").alias("event_date"), F.coalesce("daily_active_users", _zero()).alias("daily_active_users")
     )
     trailing = Window.orderBy("event_date").rowsBetween(-(days - 1), 0)
     return out.withColumn("rolling_avg_dau", F.avg("daily_active_users").over(trailing))
@@ -197,6 +200,6 @@ def engagement_daily_metrics(events: DataFrame, calendar: DataFrame, time: str =
             F.sum(F.coalesce("_m", F.lit(0))).over(running).cast("long").alias("mau"),
         )
     )
-    out = F.broadcast(days).join(dau, "day", "left").select("day", F.coalesce("dau", _ZERO).alias("dau"))
+    out = F.broadcast(days).join(dau, "day", "left").select("day", F.coalesce("dau", _zero()).alias("dau"))
     out = out.withColumn("dau_7d_avg", F.avg("dau").over(Window.orderBy("day").rowsBetween(-6, 0)))
     return out.join(series, "day", "left").select("day", "dau", "dau_7d_avg", "wau", "mau")

@@ -185,7 +185,12 @@ def subscription_revenue_summary(accounts: DataFrame, subs: DataFrame, start: dt
     churned = churns.groupBy("region", "month").agg(F.count("*").alias("churned_accounts"))
     regions = joined.select("region").distinct()
     grid = regions.select("region", F.explode(F.sequence(F.trunc(F.lit(start), "month"), hi, F.expr("interval 1 month"))).alias("month"))
-    out = grid.join(level, ["region", "month"], "left").join(churned, ["region", "month"], "left")
+    # Region may be NULL (its own group), so the grid joins are null-safe.
+    level = level.withColumnRenamed("region", "_r1").withColumnRenamed("month", "_m1")
+    churned = churned.withColumnRenamed("region", "_r2").withColumnRenamed("month", "_m2")
+    out = grid.join(
+        level, F.col("region").eqNullSafe(F.col("_r1")) & (F.col("month") == F.col("_m1")), "left"
+    ).join(churned, F.col("region").eqNullSafe(F.col("_r2")) & (F.col("month") == F.col("_m2")), "left")
     out = out.select(
         "region",
         "month",

@@ -53,3 +53,107 @@ def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per-merchant volume, rates and country rank."""
     pay, events, merchants = tables(spark, root, "payments", "payment_events", "merchants")
     return payments.merchant_scorecard(pay, events, merchants)
+
+
+# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+
+_OUTCOMES = """
+    p AS (SELECT DISTINCT ON (txn_id) * FROM payments),
+    ft AS (SELECT transaction_id, max(event_time) AS t FROM payment_events GROUP BY transaction_id),
+    fin AS (
+        SELECT e.transaction_id, bool_or(e.event_type = 'authorized') AS ok, any_value(ft.t) AS final_time
+        FROM payment_events e JOIN ft ON ft.transaction_id = e.transaction_id AND e.event_time = ft.t
+        GROUP BY e.transaction_id),
+    na AS (SELECT transaction_id, count(*) FILTER (WHERE event_type = 'authorized') AS n FROM payment_events GROUP BY 1),
+    j AS (
+        SELECT p.*, coalesce(fin.ok, false) AS ok, coalesce(na.n, 0) AS n
+        FROM p LEFT JOIN fin ON fin.transaction_id = p.txn_id LEFT JOIN na ON na.transaction_id = p.txn_id)"""
+
+AUTHORIZATION_MONTHLY_SQL = f"""
+WITH {_OUTCOMES},
+fx AS (SELECT DISTINCT rate_date, currency, rate_to_eur FROM fx_rates),
+k AS (
+    SELECT j.*, CASE WHEN j.currency = 'EUR' THEN 1 ELSE fx.rate_to_eur END AS r
+    FROM j LEFT JOIN fx ON fx.rate_date = j.created_at::DATE AND fx.currency = j.currency)
+SELECT merchant_id, date_trunc('month', created_at)::DATE AS month, count(*)::BIGINT AS attempted_transactions,
+       count(*) FILTER (WHERE ok)::BIGINT AS authorized_transactions,
+       (count(*) FILTER (WHERE ok))::DOUBLE / count(*) AS authorization_rate,
+       coalesce(sum(CASE WHEN ok THEN amount * r END), 0)::DECIMAL(38,8) AS processed_volume
+FROM k GROUP BY 1, 2
+"""
+
+RATE_DROP_ALERTS_SQL = f"""
+WITH am AS ({AUTHORIZATION_MONTHLY_SQL}),
+l AS (SELECT merchant_id, month, authorization_rate,
+             lag(authorization_rate) OVER (PARTITION BY merchant_id ORDER BY month) AS prev FROM am)
+SELECT merchant_id, month, authorization_rate, prev AS previous_month_authorization_rate,
+       round((authorization_rate - prev) * 100, 10) AS authorization_rate_change_pp
+FROM l WHERE round((authorization_rate - prev) * 100, 10) < -5
+"""
+
+VOLUME_RECONCILIATION_SQL = f"""
+WITH {_OUTCOMES},
+v AS (
+    SELECT merchant_id, date_trunc('month', created_at)::DATE AS month,
+           coalesce(sum(amount) FILTER (WHERE ok), 0) AS correct, coalesce(sum(amount * n), 0) AS naive
+    FROM j GROUP BY 1, 2 HAVING count(*) FILTER (WHERE ok OR n > 0) > 0)
+SELECT merchant_id, month, correct::DECIMAL(38,2) AS correct_authorized_volume,
+       naive::DECIMAL(38,2) AS naive_authorized_volume, (naive - correct)::DECIMAL(38,2) AS volume_difference
+FROM v
+"""
+
+AUTHORIZED_TOTALS_SQL = """
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM payments)
+SELECT p.merchant_id, any_value(m.merchant_name) AS merchant_name,
+       count(*) FILTER (WHERE p.status = 'authorized')::BIGINT AS authorized_transactions,
+       coalesce(sum(p.amount) FILTER (WHERE p.status = 'authorized'), 0)::DECIMAL(38,2) AS authorized_amount
+FROM p LEFT JOIN merchants m USING (merchant_id) GROUP BY p.merchant_id
+"""
+
+STATUS_RATES_SQL = """
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM payments),
+c AS (
+    SELECT merchant_id, count(*) AS t, count(*) FILTER (WHERE status = 'authorized') AS a,
+           count(*) FILTER (WHERE status = 'chargeback') AS cb, count(*) FILTER (WHERE status = 'refunded') AS rf
+    FROM p GROUP BY merchant_id HAVING count(*) >= 3)
+SELECT merchant_id, t::BIGINT AS total_transaction_count,
+       round(100.0 * a / t, 2) AS authorization_rate,
+       round(100.0 * cb / nullif(a, 0), 2) AS chargeback_rate,
+       round(100.0 * rf / nullif(a, 0), 2) AS refund_rate
+FROM c
+"""
+
+
+def _top_merchant_sql(measure: str) -> str:
+    value = (
+        "sum(amount) FILTER (WHERE status = 'authorized')::DECIMAL(38,2)"
+        if measure == "amount"
+        else "count(*) FILTER (WHERE status = 'authorized')::BIGINT"
+    )
+    return f"""
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM payments),
+v AS (SELECT merchant_id, {value} AS authorized_volume FROM p GROUP BY merchant_id),
+r AS (
+    SELECT v.merchant_id, m.country, v.authorized_volume,
+           row_number() OVER (PARTITION BY m.country ORDER BY v.authorized_volume DESC NULLS LAST, v.merchant_id) AS rnk
+    FROM v JOIN merchants m USING (merchant_id))
+SELECT merchant_id, country, authorized_volume, rnk::INT AS rnk FROM r WHERE rnk = 1
+"""
+
+
+TOP_MERCHANT_PER_COUNTRY_SQL = _top_merchant_sql("amount")
+TOP_MERCHANT_PER_COUNTRY_BY_COUNT_SQL = _top_merchant_sql("count")
+
+MERCHANT_SCORECARD_SQL = f"""
+WITH {_OUTCOMES},
+c AS (
+    SELECT merchant_id, count(*) AS t, count(*) FILTER (WHERE status = 'authorized') AS a,
+           count(*) FILTER (WHERE status = 'chargeback') AS cb,
+           coalesce(sum(amount) FILTER (WHERE status = 'authorized'), 0)::DECIMAL(38,2) AS amt,
+           count(*) FILTER (WHERE ok) AS ea
+    FROM j GROUP BY merchant_id)
+SELECT c.merchant_id, m.merchant_name, m.country, m.tier, c.t::BIGINT AS total_transactions, c.amt AS authorized_amount,
+       round(100.0 * c.cb / nullif(c.a, 0), 2) AS chargeback_rate, c.ea::DOUBLE / c.t AS event_authorization_rate,
+       (rank() OVER (PARTITION BY m.country ORDER BY c.amt DESC))::INT AS country_rank
+FROM c LEFT JOIN merchants m USING (merchant_id)
+"""

@@ -68,3 +68,108 @@ def activation_all_events(spark: SparkSession, root: str) -> DataFrame:
     """Share of signups both creating and sharing a file within seven days."""
     users, events = tables(spark, root, "users", "app_events")
     return retention.activation_all_events(users, events, ("file_created", "file_shared"), 7)
+
+
+# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+
+COHORT_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT user_id, date_trunc('month', order_date)::DATE AS month FROM purchases),
+c AS (SELECT user_id, min(month) AS cohort FROM p GROUP BY user_id),
+cells AS (
+    SELECT c.cohort, date_diff('month', c.cohort, p.month)::INT AS k, count(DISTINCT p.user_id) AS r
+    FROM p JOIN c USING (user_id) GROUP BY 1, 2),
+sz AS (SELECT cohort, count(*) AS n FROM c GROUP BY cohort)
+SELECT strftime(cells.cohort, '%Y-%m') AS cohort_month, k AS months_since_signup, r::BIGINT AS retained_customers,
+       n::BIGINT AS cohort_size, round(r * 10000.0 / n) / 10000 AS retention_rate
+FROM cells JOIN sz USING (cohort)
+"""
+
+COHORT_RETENTION_GRID_SQL = """
+WITH um AS (SELECT DISTINCT user_id, date_trunc('month', event_time)::DATE AS month FROM app_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM um GROUP BY user_id),
+cs AS (SELECT cohort, count(*) AS n FROM c WHERE cohort BETWEEN DATE '2024-01-01' AND DATE '2025-06-01' GROUP BY cohort),
+g AS (SELECT cohort, n, unnest(range(0, date_diff('month', cohort, DATE '2025-12-01') + 1)) AS k FROM cs),
+r AS (SELECT c.cohort, date_diff('month', c.cohort, um.month) AS k, count(*) AS r FROM um JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort AS cohort_month, g.k::INT AS month_number, g.n::BIGINT AS cohort_size,
+       coalesce(r.r, 0)::BIGINT AS retained_users, coalesce(r.r, 0)::DOUBLE / g.n AS retention_rate
+FROM g LEFT JOIN r ON r.cohort = g.cohort AND r.k = g.k
+"""
+
+WEEKLY_RETENTION_SQL = """
+WITH uw AS (SELECT DISTINCT user_id, date_trunc('week', event_time)::DATE AS wk FROM app_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(wk) AS cohort FROM uw GROUP BY user_id),
+f AS (
+    SELECT c.cohort, count(*) AS total_users, count(w1.user_id) AS r1, count(w2.user_id) AS r2, count(w3.user_id) AS r3
+    FROM c
+    LEFT JOIN uw w1 ON w1.user_id = c.user_id AND w1.wk = c.cohort + 7
+    LEFT JOIN uw w2 ON w2.user_id = c.user_id AND w2.wk = c.cohort + 14
+    LEFT JOIN uw w3 ON w3.user_id = c.user_id AND w3.wk = c.cohort + 21
+    GROUP BY c.cohort)
+SELECT cohort AS signup_week, total_users::BIGINT AS total_users, r1::BIGINT AS retained_week_1,
+       r2::BIGINT AS retained_week_2, r3::BIGINT AS retained_week_3,
+       r1::DOUBLE / total_users AS pct_retained_week_1, r2::DOUBLE / total_users AS pct_retained_week_2,
+       r3::DOUBLE / total_users AS pct_retained_week_3
+FROM f
+"""
+
+NEXT_MONTH_RETENTION_SQL = """
+WITH um AS (SELECT DISTINCT user_id, date_trunc('month', event_time)::DATE AS month FROM app_events WHERE user_id IS NOT NULL),
+f AS (
+    SELECT a.month, count(*) AS active_users, count(b.user_id) AS retained_users
+    FROM um a LEFT JOIN um b ON b.user_id = a.user_id AND b.month = (a.month + INTERVAL 1 MONTH)::DATE
+    GROUP BY a.month)
+SELECT month, active_users::BIGINT AS active_users, retained_users::BIGINT AS retained_users,
+       (active_users - retained_users)::BIGINT AS churned_users,
+       retained_users::DOUBLE / active_users AS retention_rate,
+       (active_users - retained_users)::DOUBLE / active_users AS churn_rate
+FROM f
+"""
+
+CONSECUTIVE_RETENTION_SQL = """
+WITH v AS (SELECT DISTINCT ON (subscription_id) * FROM subscriptions WHERE end_date IS NULL OR end_date >= start_date),
+a AS (SELECT account_id, date_trunc('month', min(start_date))::DATE AS sm FROM v GROUP BY account_id),
+ks AS (SELECT * FROM (VALUES (1), (2), (3)) t(k)),
+cov AS (
+    SELECT DISTINCT a.account_id, ks.k FROM a CROSS JOIN ks JOIN v ON v.account_id = a.account_id
+      AND v.start_date <= last_day((a.sm + to_months(ks.k))::DATE)
+      AND (v.end_date IS NULL OR v.end_date >= (a.sm + to_months(ks.k))::DATE)),
+f AS (SELECT account_id, bool_or(k = 1) AS c1, bool_or(k = 2) AS c2, bool_or(k = 3) AS c3 FROM cov GROUP BY account_id)
+SELECT a.sm AS signup_month, count(*)::BIGINT AS total_customers,
+       count(*) FILTER (WHERE f.c1)::BIGINT AS retained_month_1,
+       count(*) FILTER (WHERE f.c1 AND f.c2)::BIGINT AS retained_month_2,
+       count(*) FILTER (WHERE f.c1 AND f.c2 AND f.c3)::BIGINT AS retained_month_3
+FROM a LEFT JOIN f USING (account_id) GROUP BY a.sm
+"""
+
+
+def _day_n_sql(first_day: int) -> str:
+    return f"""
+WITH r AS (
+    SELECT DISTINCT u.user_id FROM users u JOIN app_events e ON e.user_id = u.user_id
+    WHERE date_diff('day', u.signup_date, e.event_time::DATE) BETWEEN {first_day} AND 7)
+SELECT u.signup_date, count(*)::BIGINT AS cohort_size, count(r.user_id)::BIGINT AS retained_users,
+       count(r.user_id)::DOUBLE / count(*) AS retention_rate
+FROM users u LEFT JOIN r USING (user_id) GROUP BY u.signup_date
+"""
+
+
+DAY_N_RETENTION_SQL = _day_n_sql(1)
+DAY_N_RETENTION_FROM_DAY0_SQL = _day_n_sql(0)
+
+
+def _activation_sql(names: tuple[str, ...]) -> str:
+    listed = ", ".join(f"'{n}'" for n in names)
+    return f"""
+WITH r AS (
+    SELECT u.user_id FROM users u JOIN app_events e ON e.user_id = u.user_id
+    WHERE e.event_name IN ({listed})
+      AND e.event_time >= u.signup_date::TIMESTAMP AND e.event_time <= (u.signup_date + 7)::TIMESTAMP
+    GROUP BY u.user_id HAVING count(DISTINCT e.event_name) = {len(names)})
+SELECT date_trunc('month', u.signup_date)::DATE AS signup_month, count(*)::BIGINT AS signed_up_users,
+       count(r.user_id)::BIGINT AS activated_users, count(r.user_id)::DOUBLE / count(*) AS activation_rate
+FROM users u LEFT JOIN r USING (user_id) GROUP BY 1
+"""
+
+
+ACTIVATION_RATE_SQL = _activation_sql(("file_created",))
+ACTIVATION_ALL_EVENTS_SQL = _activation_sql(("file_created", "file_shared"))

@@ -50,3 +50,81 @@ def funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Users completing the funnel in order."""
     (events,) = tables(spark, root, "app_events")
     return sessions.funnel_ordered(events, FUNNEL)
+
+
+# Reference queries in DuckDB SQL over the raw tables, used by the tests.  They
+# sessionize with a plain per-user window, the direct formulation.
+
+_SESSIONS = """
+    e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL),
+    g AS (
+        SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                         OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st
+        FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+    s AS (
+        SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY event_time
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+        FROM g),
+    ss AS (
+        SELECT user_id, sid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n,
+               count(event_name) AS named, count(DISTINCT file_id) AS files,
+               bool_or(coalesce(event_name = 'purchase', false)) AS has_purchase,
+               (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60000000.0 AS minutes
+        FROM s GROUP BY user_id, sid)"""
+
+SESSIONIZE_SQL = f"""
+WITH {_SESSIONS}
+SELECT user_id, sid::BIGINT AS session_id, session_start, session_end, n::BIGINT AS event_count FROM ss
+"""
+
+SESSION_METRICS_SQL = f"""
+WITH {_SESSIONS}
+SELECT user_id, sid::BIGINT AS session_number, session_start, session_end, minutes AS duration_minutes,
+       named::BIGINT AS total_events, files::BIGINT AS distinct_files
+FROM ss
+"""
+
+AVG_SESSION_DURATION_SQL = f"""
+WITH {_SESSIONS}
+SELECT user_id, avg(minutes) AS avg_duration FROM ss GROUP BY user_id
+"""
+
+SESSION_SHARE_WITH_EVENT_SQL = f"""
+WITH {_SESSIONS}
+SELECT (count(*) FILTER (WHERE has_purchase))::DOUBLE / nullif(count(*), 0) AS session_share FROM ss
+"""
+
+BEFORE_AFTER_MARKER_SQL = f"""
+WITH {_SESSIONS},
+mk AS (SELECT user_id, min(sid) AS m FROM ss WHERE has_purchase GROUP BY user_id)
+SELECT ss.user_id, avg(n) FILTER (WHERE sid < m) AS avg_events_before, avg(n) FILTER (WHERE sid > m) AS avg_events_after
+FROM ss JOIN mk USING (user_id) GROUP BY ss.user_id
+"""
+
+_RATES = """
+SELECT s1::BIGINT AS step1_users, s2::BIGINT AS step2_users, s3::BIGINT AS step3_users,
+       round(s2 * 10000.0 / nullif(s1, 0)) / 10000 AS step1_to_step2_rate,
+       round(s3 * 10000.0 / nullif(s2, 0)) / 10000 AS step2_to_step3_rate,
+       round(s3 * 10000.0 / nullif(s1, 0)) / 10000 AS step1_to_step3_rate
+FROM counts"""
+
+FUNNEL_UNORDERED_SQL = f"""
+WITH e AS (SELECT * FROM app_events WHERE user_id IS NOT NULL),
+counts AS (
+    SELECT count(DISTINCT user_id) FILTER (WHERE event_name = 'view') AS s1,
+           count(DISTINCT user_id) FILTER (WHERE event_name = 'click') AS s2,
+           count(DISTINCT user_id) FILTER (WHERE event_name = 'purchase') AS s3
+    FROM e)
+{_RATES}
+"""
+
+FUNNEL_ORDERED_SQL = f"""
+WITH e AS (SELECT user_id, event_name, event_time FROM app_events WHERE user_id IS NOT NULL),
+t1 AS (SELECT user_id, min(event_time) AS t FROM e WHERE event_name = 'view' GROUP BY user_id),
+t2 AS (SELECT e.user_id, min(e.event_time) AS t FROM e JOIN t1 USING (user_id)
+       WHERE e.event_name = 'click' AND e.event_time >= t1.t GROUP BY e.user_id),
+t3 AS (SELECT e.user_id, min(e.event_time) AS t FROM e JOIN t2 USING (user_id)
+       WHERE e.event_name = 'purchase' AND e.event_time >= t2.t GROUP BY e.user_id),
+counts AS (SELECT (SELECT count(*) FROM t1) AS s1, (SELECT count(*) FROM t2) AS s2, (SELECT count(*) FROM t3) AS s3)
+{_RATES}
+"""
