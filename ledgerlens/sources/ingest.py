@@ -139,7 +139,7 @@ def transaction_final_status(payments: DataFrame, events: DataFrame, out: str) -
     """
     spark = payments.sparkSession
     cols = SCHEMAS["payment_events"].fieldNames()
-    new_events = sinks.append_new(events.select(*cols).dropDuplicates(), f"{out}/events", cols)
+    new_events = sinks.append_new(events.select(*cols).dropDuplicates(), f"{out}/events", cols, return_new=True)
     stored = spark.read.schema(SCHEMAS["payment_events"]).parquet(f"{out}/events")
     txns = payments.select("txn_id").distinct()
     current = sinks.read_snapshot(spark, f"{out}/status")
@@ -192,7 +192,7 @@ def build_sessions_table(events: DataFrame, out: str, gap_minutes: int = 30) ->
     """
     spark = events.sparkSession
     valid = first_copies(events.where(F.col("user_id").isNotNull()).select(*EVENT_COLUMNS))
-    new_events = sinks.append_new(valid, f"{out}/events", ["event_id"])
+    new_events = sinks.append_new(valid, f"{out}/events", ["event_id"], return_new=True)
     users = new_events.select("user_id").distinct()
     current = sinks.read_snapshot(spark, f"{out}/sessions")
     if current is not None and users.isEmpty():

@@ -72,24 +72,37 @@ def anti_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(renamed, cond, "left_anti")
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``; return the new rows.
-
-    Keys compare null-safely.  ``df`` should already hold each key once.  The
-    new rows are checkpointed before the write, so the returned frame still
-    holds exactly them after the table has grown.
+def append_new(
+    df: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    return_new: bool = False,
+) -> DataFrame | None:
+    """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
+
+    Keys compare null-safely.  ``df`` should already hold each key once.  With
+    ``return_new`` the new rows are checkpointed before the write and
+    returned, so the caller still sees exactly them after the table has grown.
+    A partitioned write is range-partitioned on (partition columns, keys)
+    first: each task then writes a contiguous run of partition folders, which
+    keeps files few and large, and a partition value holding many rows is
+    still split across tasks.
     """
     spark = df.sparkSession
     existing = read_or_none(spark, path) if exists(spark, path) else None
     new = df
     if existing is not None:
         new = anti_join_keys(df, existing, keys)
-    new = new.checkpoint(eager=True)
+    if return_new:
+        new = new.checkpoint(eager=True)
+    if partition_by:
+        new = new.repartitionByRange(*partition_by, *keys)
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return new
+    return new if return_new else None
 
 
 def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
@@ -120,6 +133,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     spark = df.sparkSession
     ids = _snapshot_ids(spark, path)
     target = f"{path.rstrip('/')}/snapshot={(ids[-1] + 1) if ids else 0}"
+    if partition_by:
+        df = df.repartitionByRange(*partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
