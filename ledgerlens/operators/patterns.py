@@ -98,7 +98,11 @@ def rolling_avg(
         w = Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(-(size - 1), 0)
     else:
         raise ValueError("frame must be 'rows' or 'days'")
-    total, count = F.sum(value).over(w), F.count(value).over(w)
+    # Sum as decimal(38,6) so that measures with up to six decimals round
+    # exactly: mean = (sum * 10**6) / (count * 10**6).
+    scale = 10**6
+    total = F.sum(F.col(value).cast("decimal(38,6)")).over(w) * F.lit(scale)
+    count = F.count(value).over(w) * F.lit(scale)
     return daily.select(*keys, date, round_ratio_decimal(total, count, 2, precision=16).alias("rolling_avg"))
 
 
@@ -120,9 +124,10 @@ def top_n_per_group(
     skip ranks) or ``'row_number'`` (ties broken by ``item``).
     """
     groups = list(groups)
-    rank = _RANKS[ties]().over(
-        Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last(), F.col(item))
-    )
+    order = [F.col(value).desc_nulls_last()]
+    if ties == "row_number":
+        order.append(F.col(item))
+    rank = _RANKS[ties]().over(Window.partitionBy(*groups).orderBy(*order))
     keep = (F.col("_rank") == n) if only_nth else (F.col("_rank") <= n)
     return df.withColumn("_rank", rank).where(keep).select(*groups, item, value)
 
