@@ -51,11 +51,19 @@ def approx_session_duration_quantiles(events: DataFrame, gap_minutes: int = 30)
 
 
 def approx_distinct_payers(payments: DataFrame) -> DataFrame:
-    """Estimated distinct customers with an authorized payment per merchant and month."""
+    """Distinct customers with an authorized payment per merchant and month.
+
+    There is one group per merchant and month, many of them small, so a
+    sketch per group (about 52 KB at the accuracy required) would cost far
+    more memory than the data.  The count is therefore exact, in two
+    aggregation phases that both combine on the map side: distinct
+    (merchant, month, customer) first, then a count per (merchant, month).
+    A marketplace merchant's customers spread over all tasks by the
+    customer part of the first key.
+    """
     authorized = payments.where(F.col("status") == "authorized")
-    return authorized.groupBy("merchant_id", month_of("created_at").alias("month")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("approx_payers")
-    )
+    pairs = authorized.select("merchant_id", month_of("created_at").alias("month"), "customer_id").distinct()
+    return pairs.groupBy("merchant_id", "month").agg(F.count("*").alias("approx_payers"))
 
 
 def heavy_hitters(events: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Reachability is found level by level: each level is one join of the current
 frontier with the edges, and each frontier is checkpointed to the session's
-checkpoint directory so the plan does not grow with the depth.  Upward
+checkpoint directory so the plan does not grow with the depth.  Each reached
+employee carries the ids above it (at most ``max_depth`` of them), which
+turns subtree sizes into a single aggregate.  Upward
 chains use pointer doubling: every round joins each unfinished chain with
 the chain of its last manager, so the number of rounds grows with the log
 of the depth.
@@ -14,26 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def descendants(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFrame:
-    """All direct and indirect reports of ``root`` with level (from 1) and the name path.
+def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False) -> DataFrame:
+    """Employees reachable below ``root`` with level and name path.
 
-    A self-managed employee is never its own report, so the root is never
-    re-entered; an employee is reached at most once because it has one
-    manager.  Raises when the chart is deeper than ``max_depth``.
+    With ``with_above`` each row also carries ``above``: the ids of its
+    managers from the root down.
     """
     edges = org.select("employee_id", "manager_id", "name").where(
         (F.col("employee_id") != F.lit(root)) & (F.col("employee_id") != F.col("manager_id"))
     )
-    frontier = edges.where(F.col("manager_id") == F.lit(root)).select(
-        "employee_id", "manager_id", "name", F.lit(1).alias("level"), F.col("name").alias("hierarchy_path")
+    frontier = (
+        edges.where(F.col("manager_id") == F.lit(root))
+        .select(
+            "employee_id",
+            "manager_id",
+            "name",
+            F.lit(1).alias("level"),
+            F.col("name").alias("hierarchy_path"),
+            *([F.array(F.lit(root).cast("long")).alias("above")] if with_above else []),
+        )
+        .checkpoint(eager=True)
     )
-    frontier = frontier.checkpoint(eager=True)
     levels = [frontier]
     depth = 1
     while not frontier.isEmpty():
         if depth >= max_depth:
             raise ValueError(f"org chart below {root} is deeper than max_depth={max_depth}")
-        parents = frontier.select(F.col("employee_id").alias("_parent"), F.col("hierarchy_path").alias("_path"), "level")
+        parents = frontier.select(
+            F.col("employee_id").alias("_parent"),
+            F.col("hierarchy_path").alias("_path"),
+            *([F.col("above").alias("_above")] if with_above else []),
+            "level",
+        )
         frontier = (
             edges.join(parents, F.col("manager_id") == F.col("_parent"))
             .select(
@@ -42,6 +56,7 @@ def descendants(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFram
                 "name",
                 (F.col("level") + 1).alias("level"),
                 F.concat(F.col("_path"), F.lit(" > "), F.col("name")).alias("hierarchy_path"),
+                *([F.concat(F.col("_above"), F.array(F.col("_parent"))).alias("above")] if with_above else []),
             )
             .checkpoint(eager=True)
         )
@@ -50,56 +65,48 @@ def descendants(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFram
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
-    return out.select("employee_id", "manager_id", "name", F.col("level").cast("int").alias("level"), "hierarchy_path")
+    return out
+
+
+def descendants(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFrame:
+    """All direct and indirect reports of ``root`` with level (from 1) and the name path.
+
+    A self-managed employee is never its own report, so the root is never
+    re-entered; an employee is reached at most once because it has one
+    manager.  Raises when the chart is deeper than ``max_depth``.
+    """
+    return _reach(org, root, max_depth).select(
+        "employee_id", "manager_id", "name", F.col("level").cast("int").alias("level"), "hierarchy_path"
+    )
 
 
 def org_levels_and_span(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFrame:
     """Depth, direct reports and whole-tree size of the root and of everyone under it.
 
-    Subtree sizes are accumulated bottom-up with one aggregate per level: the
-    employees of level L hand ``1 + (their own subtree)`` to their managers,
-    which gives the subtree sizes of level L - 1.
+    Every reached employee carries the ids of its managers up to the root, so
+    the size of each reporting tree is one aggregate over those ids: each
+    employee counts once for every manager above it.
     """
-    reached = descendants(org, root, max_depth).select("employee_id", "manager_id", "level")
-    root_row = org.sparkSession.range(1).select(
-        F.lit(root).cast("long").alias("employee_id"),
-        F.lit(None).cast("long").alias("manager_id"),
-        F.lit(0).alias("level"),
+    reached = _reach(org, root, max_depth, with_above=True)
+    totals = reached.select(F.explode("above").alias("employee_id")).groupBy("employee_id").agg(
+        F.count("*").alias("total_reports")
     )
-    nodes = reached.unionByName(root_row).checkpoint(eager=True)
     direct = (
         org.where(F.col("employee_id") != F.col("manager_id"))
         .groupBy(F.col("manager_id").alias("employee_id"))
         .agg(F.count("*").alias("direct_reports"))
     )
-    deepest = nodes.agg(F.max("level")).first()[0]
-    below = None
-    totals = []
-    for lvl in range(deepest, 0, -1):
-        layer = nodes.where(F.col("level") == lvl).select("employee_id", "manager_id")
-        if below is None:
-            layer = layer.withColumn("_below", F.lit(0).cast("long"))
-        else:
-            layer = layer.join(below, "employee_id", "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
-        below = (
-            layer.groupBy(F.col("manager_id").alias("employee_id"))
-            .agg(F.sum(F.col("_below") + 1).cast("long").alias("_below"))
-            .checkpoint(eager=True)
+    root_row = org.sparkSession.range(1).select(F.lit(root).cast("long").alias("employee_id"), F.lit(0).alias("level"))
+    nodes = reached.select("employee_id", "level").unionByName(root_row)
+    return (
+        nodes.join(direct, "employee_id", "left")
+        .join(totals, "employee_id", "left")
+        .select(
+            "employee_id",
+            F.col("level").cast("int").alias("level"),
+            F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
+            F.coalesce("total_reports", F.lit(0)).cast("long").alias("total_reports"),
         )
-        totals.append(below)
-    out = nodes.join(direct, "employee_id", "left")
-    if totals:
-        sizes = totals[0]
-        for t in totals[1:]:
-            sizes = sizes.unionByName(t)
-        out = out.join(sizes, "employee_id", "left")
-    else:
-        out = out.withColumn("_below", F.lit(None).cast("long"))
-    return out.select(
-        "employee_id",
-        F.col("level").cast("int").alias("level"),
-        F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
-        F.coalesce("_below", F.lit(0)).cast("long").alias("total_reports"),
     )
 
 
