@@ -91,6 +91,11 @@ def top_n_per_group_rank(spark: SparkSession, root: str) -> DataFrame:
     return patterns.top_n_per_group(_customer_value(spark, root), ["country"], "user_id", "value", 3, "rank")
 
 
+def top_n_per_group_row_number(spark: SparkSession, root: str) -> DataFrame:
+    """Top three customers by revenue per country, ties broken by user id (at most three rows each)."""
+    return patterns.top_n_per_group(_customer_value(spark, root), ["country"], "user_id", "value", 3, "row_number")
+
+
 def nth_highest_per_group(spark: SparkSession, root: str) -> DataFrame:
     """Customers holding the second-highest distinct revenue per country."""
     return patterns.top_n_per_group(
@@ -188,6 +193,9 @@ SELECT country, user_id, value FROM r WHERE {keep}
 
 TOP_N_PER_GROUP_SQL = _top_n_sql("dense_rank", "rk <= 3")
 TOP_N_PER_GROUP_RANK_SQL = _top_n_sql("rank", "rk <= 3")
+TOP_N_PER_GROUP_ROW_NUMBER_SQL = _top_n_sql("row_number", "rk <= 3").replace(
+    "ORDER BY value DESC)", "ORDER BY value DESC, user_id)"
+)
 NTH_HIGHEST_PER_GROUP_SQL = _top_n_sql("dense_rank", "rk = 2")
 
 SWAP_PAIRS_SQL = """
