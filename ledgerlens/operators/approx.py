@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import day_of, month_of
 from ledgerlens.operators.sessions import label_sessions, session_summary
+from ledgerlens.sources import clean
 
 # Relative standard deviation of the distinct-count sketches: 0.5% keeps the
 # estimate well within 2% of the true count (four standard deviations).
@@ -74,7 +75,7 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     returned are exact, which is within any approximation bound, and the
     total comes from a scalar subquery instead of a join.
     """
-    users = events.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
+    users = clean.earliest_user_events(events, ["event_id", "user_id", "ingested_at"])
     counts = users.groupBy("user_id").agg(F.count("*").alias("approx_events"))
     total = counts.agg(F.sum("approx_events")).scalar()
     return (

@@ -165,6 +165,8 @@ def stickiness(events: DataFrame, start: dt.date, end: dt.date, time: str = "eve
 def engagement_daily_metrics(events: DataFrame, calendar: DataFrame, time: str = "event_time") -> DataFrame:
     """Per calendar day: DAU, its trailing 7-day mean, and distinct users over 7 and 30 days.
 
+    Each event counts once, as its earliest-arriving copy.
+
     Distinct users over a trailing window are counted without expanding every
     active day into the W days it touches: for each active (user, day a) with
     the user's next active day b, the user is counted on days
@@ -172,7 +174,8 @@ def engagement_daily_metrics(events: DataFrame, calendar: DataFrame, time: str =
     difference series and one running sum over the day spine give the exact
     count.
     """
-    pairs = _daily_active(events, time)
+    first = clean.earliest_user_events(events, ["event_id", "user_id", time, "ingested_at"])
+    pairs = _daily_active(first, time)
     dau = pairs.groupBy("day").agg(F.count("*").alias("dau"))
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     spans = pairs.withColumn("_next", nxt)

@@ -2,10 +2,10 @@
 
 A session starts at a user's first event and at every event more than
 ``gap_minutes`` after the previous one; a gap of exactly the limit stays in
-the session and tied times share one.  Events are hash-partitioned once by
-(user, hour) and deduplicated inside that partitioning, then labelled with
-``label_runs``, so an integration bot with a large share of all events is
-spread over its hours instead of landing in one task.
+the session and tied times share one.  Events are reduced to one copy per
+event id, hash-partitioned by (user, hour) and labelled with ``label_runs``,
+so an integration bot with a large share of all events is spread over its
+hours instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import epoch_micros, minutes_between
 from ledgerlens.functions.numeric import ratio, round_ratio
 from ledgerlens.functions.runs import label_runs
+from ledgerlens.sources import clean
 
 _MINUTE_US = 60_000_000
 _HOUR_US = 60 * _MINUTE_US
 
 
+SESSION_COLUMNS = ["event_id", "user_id", "event_time", "event_name", "file_id", "ingested_at"]
+
+
 def label_sessions(
     events: DataFrame,
     gap_minutes: int = 30,
@@ -31,13 +35,17 @@ def label_sessions(
     event_id: str | None = "event_id",
     out: str = "session_number",
 ) -> DataFrame:
-    """Events of identified users, each ``event_id`` once, with their session number (from 1)."""
-    ev = events.where(F.col(user).isNotNull()).withColumn("_pos", epoch_micros(time))
-    ev = ev.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(_HOUR_US)).cast("long")).repartition(user, "_chunk")
+    """Events of identified users with their session number (from 1).
+
+    With ``event_id`` set, each event counts once, as its earliest-arriving
+    copy (one shuffle by event id, combined on the map side); the events are
+    then hash-partitioned by (user, hour) for labelling.
+    """
+    ev = events.where(F.col(user).isNotNull())
     if event_id:
-        # Re-deliveries repeat the user and time, so deduplicating inside the
-        # (user, hour) partitioning is exact and needs no extra shuffle.
-        ev = ev.dropDuplicates([user, "_chunk", event_id])
+        ev = clean.earliest_user_events(ev, [c for c in SESSION_COLUMNS if c in events.columns])
+    ev = ev.withColumn("_pos", epoch_micros(time))
+    ev = ev.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(_HOUR_US)).cast("long")).repartition(user, "_chunk")
     labelled = label_runs(ev, [user], "_pos", gap_minutes * _MINUTE_US, _HOUR_US, out, prepartitioned=True)
     return labelled.drop("_pos")
 
@@ -152,16 +160,19 @@ def funnel_ordered(events: DataFrame, steps: Sequence[str] = ("view", "click", "
     ev = events.where(F.col("user_id").isNotNull() & F.col("event_name").isin(steps)).select(
         "user_id", "event_name", "event_time"
     )
-    reached = ev.where(F.col("event_name") == steps[0]).groupBy("user_id").agg(F.min("event_time").alias("_t"))
-    counts = [reached.agg(F.count("*").alias("step1_users"))]
+    reached = ev.where(F.col("event_name") == steps[0]).groupBy("user_id").agg(F.min("event_time").alias("_t1"))
+    per_user = reached
     for i, step in enumerate(steps[1:], 2):
-        reached = (
+        nxt = (
             ev.where(F.col("event_name") == step)
-            .join(reached.select("user_id", F.col("_t").alias("_prev")), "user_id")
+            .join(reached.select("user_id", F.col(f"_t{i - 1}").alias("_prev")), "user_id")
             .where(F.col("event_time") >= F.col("_prev"))
             .groupBy("user_id")
-            .agg(F.min("event_time").alias("_t"))
+            .agg(F.min("event_time").alias(f"_t{i}"))
         )
-        counts.append(reached.agg(F.count("*").alias(f"step{i}_users")))
-    row = counts[0].select(*[c.scalar().alias(f"step{i}_users") for i, c in enumerate(counts, 1)])
+        per_user = per_user.join(nxt, "user_id", "left")
+        reached = nxt
+    # Step k's users are a subset of step k-1's, so one pass over the
+    # per-user times counts every step.
+    row = per_user.agg(*[F.count(f"_t{i}").alias(f"step{i}_users") for i in range(1, len(steps) + 1)])
     return _funnel_row(row, len(steps))

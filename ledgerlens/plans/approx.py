@@ -48,6 +48,6 @@ FROM payments WHERE status = 'authorized' GROUP BY 1, 2
 """
 
 EXACT_USER_EVENT_COUNTS_SQL = """
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL)
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL ORDER BY event_id, ingested_at)
 SELECT user_id, count(*) AS n, count(*) / (SELECT count(*) FROM e) AS share FROM e GROUP BY user_id
 """

@@ -44,7 +44,7 @@ def growth_accounting(spark: SparkSession, root: str) -> DataFrame:
     return churn.growth_accounting(events)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests to
+# The same results stated in DuckDB SQL over the raw tables, used by the tests to
 # check the jobs above with an independent formulation.
 
 _USER_MONTHS = """

@@ -28,7 +28,7 @@ def manager_chain(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.manager_chain(org)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 DESCENDANTS_SQL = """
 WITH RECURSIVE t(employee_id, manager_id, name, level, hierarchy_path) AS (

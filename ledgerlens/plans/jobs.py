@@ -85,7 +85,7 @@ def authorization_health_report(spark: SparkSession, root: str, out: str | None
     return monthly
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 INGEST_APP_EVENTS_SQL = """
 SELECT DISTINCT ON (event_id) event_id, user_id, event_time, event_name, file_id, props, ingested_at,
@@ -136,7 +136,7 @@ FROM stock_levels ORDER BY sku, inventory_date DESC, recorded_at DESC
 """
 
 BUILD_SESSIONS_TABLE_SQL = """
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL ORDER BY event_id, ingested_at),
 g AS (
     SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                      OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st
@@ -170,7 +170,8 @@ FROM m LEFT JOIN lvl USING (month) LEFT JOIN new USING (month) LEFT JOIN gone US
 """
 
 ENGAGEMENT_DAILY_METRICS_SQL = """
-WITH ud AS (SELECT DISTINCT user_id, event_time::DATE AS d FROM app_events WHERE user_id IS NOT NULL),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL ORDER BY event_id, ingested_at),
+ud AS (SELECT DISTINCT user_id, event_time::DATE AS d FROM e),
 c AS (SELECT DISTINCT cal_date AS day FROM calendar_days),
 dau AS (SELECT c.day, count(ud.user_id) AS n FROM c LEFT JOIN ud ON ud.d = c.day GROUP BY c.day),
 wau AS (SELECT c.day, count(DISTINCT ud.user_id) AS n FROM c LEFT JOIN ud ON ud.d BETWEEN c.day - 6 AND c.day GROUP BY c.day),

@@ -121,7 +121,7 @@ def median_rows(spark: SparkSession, root: str) -> DataFrame:
     return patterns.median_rows(org.select("employee_id", "company", "salary"), ["company"], "salary", "employee_id")
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 LATEST_PER_KEY_SQL = """
 SELECT DISTINCT ON (sku) sku, inventory_date, inventory_qty, recorded_at

@@ -55,7 +55,7 @@ def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return payments.merchant_scorecard(pay, events, merchants)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 _OUTCOMES = """
     p AS (SELECT DISTINCT ON (txn_id) * FROM payments),

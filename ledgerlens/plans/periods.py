@@ -54,7 +54,7 @@ def stickiness(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_EN
     return periods.stickiness(events, start, end)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 _VALID_SUBS = "v AS (SELECT DISTINCT ON (subscription_id) * FROM subscriptions WHERE end_date IS NULL OR end_date >= start_date)"
 _MONTHS = "m AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))::DATE AS month)"

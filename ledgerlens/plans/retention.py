@@ -70,7 +70,7 @@ def activation_all_events(spark: SparkSession, root: str) -> DataFrame:
     return retention.activation_all_events(users, events, ("file_created", "file_shared"), 7)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 COHORT_RETENTION_SQL = """
 WITH p AS (SELECT DISTINCT user_id, date_trunc('month', order_date)::DATE AS month FROM purchases),

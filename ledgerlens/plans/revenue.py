@@ -62,7 +62,7 @@ def subscription_revenue_summary(spark: SparkSession, root: str, start=REPORT_ST
     return revenue.subscription_revenue_summary(accounts, subs, start, end)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 _PRICED_PURCHASES = """
     q AS (SELECT * FROM (SELECT DISTINCT ON (purchase_id) * FROM purchases) WHERE revenue IS NOT NULL),

@@ -52,11 +52,11 @@ def funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
     return sessions.funnel_ordered(events, FUNNEL)
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.  They
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.  They
 # sessionize with a plain per-user window, the direct formulation.
 
 _SESSIONS = """
-    e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL),
+    e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL ORDER BY event_id, ingested_at),
     g AS (
         SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                          OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st

@@ -47,7 +47,7 @@ def streaming_authorization_rates(spark: SparkSession, root: str, out: str | Non
     )
 
 
-# Reference queries in DuckDB SQL over the raw tables, used by the tests.
+# The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 STREAMING_EVENT_DEDUP_SQL = """
 SELECT DISTINCT ON (event_id) event_id, user_id, event_time, event_name, file_id, props, ingested_at
@@ -55,7 +55,7 @@ FROM app_events ORDER BY event_id, ingested_at
 """
 
 STREAMING_SESSIONIZE_EVENTS_SQL = """
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE user_id IS NOT NULL ORDER BY event_id, ingested_at),
 g AS (
     SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                      OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st

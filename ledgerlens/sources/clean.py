@@ -27,16 +27,31 @@ def open_subscriptions(subs: DataFrame) -> DataFrame:
     return subs.where(F.col("end_date").isNull()).dropDuplicates(["subscription_id"])
 
 
+def earliest_copies(df: DataFrame, key: str, arrival: str, columns: list[str]) -> DataFrame:
+    """Each ``key`` once, as its earliest-arriving copy, keeping ``columns``.
+
+    Re-delivered rows share a key but may differ in other columns, so the
+    choice must not depend on which copy a task sees first.  ``min`` of a
+    struct led by the arrival time picks it deterministically and combines on
+    the map side; only ``columns`` are carried through the shuffle.
+    """
+    rest = [c for c in columns if c not in (key, arrival)]
+    first = F.min(F.struct(arrival, *rest)).alias("_c")
+    return df.groupBy(key).agg(first).select(key, *[F.col("_c")[c].alias(c) for c in [arrival, *rest]]).select(
+        *[c for c in columns]
+    )
+
+
+def earliest_user_events(events: DataFrame, columns: list[str]) -> DataFrame:
+    """Events of identified users, each event_id once as its earliest-arriving copy."""
+    return earliest_copies(user_events(events), "event_id", "ingested_at", columns)
+
+
 def user_events(events: DataFrame) -> DataFrame:
     """Events of identified users; repeats are harmless for distinct-user counts."""
     return events.where(F.col("user_id").isNotNull())
 
 
-def distinct_user_events(events: DataFrame) -> DataFrame:
-    """Events of identified users, each event_id once."""
-    return user_events(events).dropDuplicates(["event_id"])
-
-
 def purchases(p: DataFrame) -> DataFrame:
     """Each purchase once."""
     return p.dropDuplicates(["purchase_id"])

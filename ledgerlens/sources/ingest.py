@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ledgerlens.functions.dates import day_of
 from ledgerlens.operators.patterns import latest_per_key
 from ledgerlens.operators.sessions import label_sessions, session_summary
-from ledgerlens.sources import sinks
+from ledgerlens.sources import clean, sinks
 from ledgerlens.sources.tables import SCHEMAS
 
 EVENT_COLUMNS = ["event_id", "user_id", "event_time", "event_name", "file_id", "props", "ingested_at"]
@@ -27,12 +27,8 @@ def _with_event_date(schema: StructType) -> StructType:
 
 
 def first_copies(events: DataFrame) -> DataFrame:
-    """Each event_id once, as its earliest-arriving copy (a map-side-combined ``min`` of a struct)."""
-    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
-    first = F.min(F.struct("ingested_at", *rest))
-    return events.groupBy("event_id").agg(first.alias("_c")).select(
-        "event_id", *[F.col("_c")[c].alias(c) for c in rest], F.col("_c")["ingested_at"].alias("ingested_at")
-    ).select(*EVENT_COLUMNS)
+    """Each event_id once, as its earliest-arriving copy, with every event column."""
+    return clean.earliest_copies(events, "event_id", "ingested_at", EVENT_COLUMNS)
 
 
 def ingest_app_events(raw: DataFrame, out: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -67,6 +67,6 @@ def assert_matches(df, con, sql: str) -> None:
     cols, expected = rows_of_duck(con, sql)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = rows_of_spark(df)
-    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs reference {len(expected)}"
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs duckdb {len(expected)}"
     for g, e in zip(got, expected):
-        assert all(_same(x, y) for x, y in zip(g, e)), f"row differs:\n spark     {g}\n reference {e}"
+        assert all(_same(x, y) for x, y in zip(g, e)), f"row differs:\n spark     {g}\n duckdb    {e}"

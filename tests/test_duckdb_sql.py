@@ -1,4 +1,4 @@
-"""Each report job against its independent DuckDB formulation, on clean and on odd data."""
+"""Each report job against the same result stated in DuckDB SQL, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -39,5 +39,5 @@ def root(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_job_matches_reference_sql(spark, root, job, sql):
+def test_job_matches_duckdb_sql(spark, root, job, sql):
     assert_matches(job(spark, root), duck(root), sql)
