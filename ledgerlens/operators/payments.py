@@ -195,3 +195,30 @@ def merchant_scorecard(payments: DataFrame, events: DataFrame, merchants: DataFr
         "event_authorization_rate",
         F.col("_first").cast("int").alias("country_rank"),
     )
+
+
+def payment_retry_recovery(payments: DataFrame, events: DataFrame) -> DataFrame:
+    """Per merchant and creation month: transactions whose first attempt failed, and how many recover.
+
+    The first attempt is the earliest event of a transaction; it failed when
+    no event at that earliest time is an authorization.  A transaction
+    recovers when its final outcome (latest time, authorization wins ties) is
+    authorized.  Both ends come from one map-side-combined aggregate per
+    transaction: the minimum and maximum of (time, is_authorized) structs,
+    where the minimum takes the opposite tie order so that an authorization
+    at the earliest time counts as a successful first attempt.
+    """
+    is_auth = F.coalesce(F.col("event_type") == F.lit("authorized"), F.lit(False))
+    per_txn = events.groupBy(F.col("transaction_id").alias("txn_id")).agg(
+        F.min(F.struct(F.col("event_time").alias("t"), (~is_auth).alias("failed"))).alias("_first"),
+        F.max(F.struct(F.col("event_time").alias("t"), is_auth.alias("ok"))).alias("_last"),
+    )
+    joined = clean.payments(payments).join(per_txn, "txn_id")
+    failed_first = F.col("_first")["failed"]
+    agg = joined.groupBy("merchant_id", month_of("created_at").alias("month")).agg(
+        F.count_if(failed_first).alias("failed_first_attempts"),
+        F.count_if(failed_first & F.col("_last")["ok"]).alias("recovered"),
+    )
+    return agg.where(F.col("failed_first_attempts") > 0).withColumn(
+        "recovery_rate", ratio("recovered", "failed_first_attempts")
+    )

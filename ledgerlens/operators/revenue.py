@@ -229,3 +229,46 @@ def saas_monthly_metrics(subs: DataFrame, calendar: DataFrame) -> DataFrame:
         F.coalesce("active_subscriptions", zero).alias("active_subscriptions"),
         F.coalesce("mrr", F.lit(0)).cast(_MONEY).alias("mrr"),
     )
+
+
+def mrr_movements(subs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Monthly decomposition of the MRR change into new, expansion, contraction, churned and reactivated MRR.
+
+    An account's MRR in a month is the full price of its subscriptions
+    overlapping the month.  Against the previous month: an account going from
+    none to some MRR is new in its first month ever and reactivated later;
+    a higher or lower positive MRR is expansion or contraction; dropping to
+    none is churn.  ``net_new_mrr`` is the sum of the movements and equals the
+    change of total MRR.  Accounts are compared month to month with two
+    equi-joins on the shifted month, never a window over all accounts.
+    """
+    lo = F.add_months(F.trunc(F.lit(start), "month"), -1)
+    hi = F.trunc(F.lit(end), "month")
+    valid = clean.priced_subscriptions(subs)
+    rows = expand_months(valid, "start_date", "end_date", lo=lo, hi=hi)
+    cur = rows.groupBy("account_id", "month").agg(F.sum("monthly_price").alias("mrr"))
+    first = valid.groupBy("account_id").agg(F.trunc(F.min("start_date"), "month").alias("_first"))
+    prev = cur.select("account_id", F.add_months("month", 1).alias("month"), F.col("mrr").alias("_prev"))
+    both = cur.join(prev, ["account_id", "month"], "full_outer").where(F.col("month").between(F.add_months(lo, 1), hi))
+    both = both.join(first, "account_id", "left")
+    now, before = F.coalesce("mrr", F.lit(0)), F.coalesce("_prev", F.lit(0))
+    money = "decimal(38,2)"
+
+    def part(cond, value):
+        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast(money)
+
+    moves = both.groupBy("month").agg(
+        part((before == 0) & (now > 0) & (F.col("month") == F.col("_first")), now).alias("new_mrr"),
+        part((before > 0) & (now > before), now - before).alias("expansion_mrr"),
+        part((before > 0) & (now > 0) & (now < before), before - now).alias("contraction_mrr"),
+        part((before > 0) & (now == 0), before).alias("churned_mrr"),
+        part((before == 0) & (now > 0) & (F.col("month") > F.col("_first")), now).alias("reactivation_mrr"),
+    )
+    spine = month_spine(subs.sparkSession, start, end)
+    out = F.broadcast(spine).join(moves, "month", "left")
+    cols = ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "reactivation_mrr"]
+    out = out.select("month", *[F.coalesce(c, F.lit(0)).cast(money).alias(c) for c in cols])
+    return out.withColumn(
+        "net_new_mrr",
+        (F.col("new_mrr") + F.col("expansion_mrr") + F.col("reactivation_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")).cast(money),
+    )

@@ -55,6 +55,12 @@ def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return payments.merchant_scorecard(pay, events, merchants)
 
 
+def payment_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose first attempt failed and the share that end authorized."""
+    pay, events = tables(spark, root, "payments", "payment_events")
+    return payments.payment_retry_recovery(pay, events)
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 _OUTCOMES = """
@@ -157,3 +163,19 @@ SELECT c.merchant_id, m.merchant_name, m.country, m.tier, c.t::BIGINT AS total_t
        (rank() OVER (PARTITION BY m.country ORDER BY c.amt DESC))::INT AS country_rank
 FROM c LEFT JOIN merchants m USING (merchant_id)
 """
+
+PAYMENT_RETRY_RECOVERY_SQL = """
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM payments),
+t AS (SELECT transaction_id, min(event_time) AS t0, max(event_time) AS t1 FROM payment_events GROUP BY 1),
+x AS (
+    SELECT e.transaction_id,
+           NOT bool_or(coalesce(e.event_type = 'authorized', false)) FILTER (WHERE e.event_time = t.t0) AS failed_first,
+           bool_or(coalesce(e.event_type = 'authorized', false)) FILTER (WHERE e.event_time = t.t1) AS ok
+    FROM payment_events e JOIN t USING (transaction_id) GROUP BY 1),
+g AS (
+    SELECT p.merchant_id, date_trunc('month', p.created_at)::DATE AS month,
+           count(*) FILTER (WHERE x.failed_first) AS f, count(*) FILTER (WHERE x.failed_first AND x.ok) AS r
+    FROM p JOIN x ON x.transaction_id = p.txn_id GROUP BY 1, 2)
+SELECT merchant_id, month, f::BIGINT AS failed_first_attempts, r::BIGINT AS recovered, r::DOUBLE / f AS recovery_rate
+FROM g WHERE f > 0
+"""

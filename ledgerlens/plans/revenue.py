@@ -62,6 +62,12 @@ def subscription_revenue_summary(spark: SparkSession, root: str, start=REPORT_ST
     return revenue.subscription_revenue_summary(accounts, subs, start, end)
 
 
+def mrr_movements(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Monthly new, expansion, contraction, churned and reactivated MRR."""
+    (subs,) = tables(spark, root, "subscriptions")
+    return revenue.mrr_movements(subs, start, end)
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 _PRICED_PURCHASES = """
@@ -182,3 +188,34 @@ out AS (
 SELECT *, (mrr - lag(mrr) OVER w)::DOUBLE / nullif(lag(mrr) OVER w, 0)::DOUBLE AS mrr_growth
 FROM out WINDOW w AS (PARTITION BY region ORDER BY month)
 """
+
+MRR_MOVEMENTS_SQL = """
+WITH v AS (
+    SELECT DISTINCT ON (subscription_id) * FROM subscriptions
+    WHERE (end_date IS NULL OR end_date >= start_date) AND monthly_price IS NOT NULL),
+m AS (SELECT unnest(generate_series(TIMESTAMP '2023-12-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))::DATE AS month),
+am AS (
+    SELECT v.account_id, m.month, sum(v.monthly_price) AS mrr FROM m JOIN v
+      ON v.start_date <= last_day(m.month) AND (v.end_date IS NULL OR v.end_date >= m.month)
+    GROUP BY 1, 2),
+f AS (SELECT account_id, date_trunc('month', min(start_date))::DATE AS first_month FROM v GROUP BY 1),
+pairs AS (
+    SELECT a.account_id, m.month, coalesce(cur.mrr, 0) AS now, coalesce(prev.mrr, 0) AS before
+    FROM (SELECT DISTINCT account_id FROM am) a CROSS JOIN m
+    LEFT JOIN am cur ON cur.account_id = a.account_id AND cur.month = m.month
+    LEFT JOIN am prev ON prev.account_id = a.account_id AND prev.month = (m.month - INTERVAL 1 MONTH)::DATE
+    WHERE m.month >= DATE '2024-01-01'),
+mv AS (
+    SELECT p.month,
+           sum(CASE WHEN before = 0 AND now > 0 AND p.month = f.first_month THEN now ELSE 0 END) AS new_mrr,
+           sum(CASE WHEN before > 0 AND now > before THEN now - before ELSE 0 END) AS expansion_mrr,
+           sum(CASE WHEN before > 0 AND now > 0 AND now < before THEN before - now ELSE 0 END) AS contraction_mrr,
+           sum(CASE WHEN before > 0 AND now = 0 THEN before ELSE 0 END) AS churned_mrr,
+           sum(CASE WHEN before = 0 AND now > 0 AND p.month > f.first_month THEN now ELSE 0 END) AS reactivation_mrr
+    FROM pairs p JOIN f USING (account_id) GROUP BY p.month)
+SELECT month, new_mrr::DECIMAL(38,2) AS new_mrr, expansion_mrr::DECIMAL(38,2) AS expansion_mrr,
+       contraction_mrr::DECIMAL(38,2) AS contraction_mrr, churned_mrr::DECIMAL(38,2) AS churned_mrr,
+       reactivation_mrr::DECIMAL(38,2) AS reactivation_mrr,
+       (new_mrr + expansion_mrr + reactivation_mrr - contraction_mrr - churned_mrr)::DECIMAL(38,2) AS net_new_mrr
+FROM mv
+"""

@@ -72,3 +72,22 @@ def test_round_ratio_is_exact_half_up(spark):
         q2 = exact.copy_abs().quantize(Decimal("0.01"), rounding=ROUND_HALF_UP).copy_sign(exact)
         assert row.r == float(q4)
         assert row.m == q2
+
+
+def test_sessions_agree_with_spark_session_window(spark, data_root):
+    """Spark's own session window merges gaps up to the limit; its start and event count must agree."""
+    import os
+
+    from ledgerlens.operators.sessions import sessionize
+    from ledgerlens.sources import clean
+    from ledgerlens.sources.tables import read_table
+
+    events = read_table(spark, os.path.join(data_root, "sf0.01"), "app_events")
+    ours = {(r.user_id, r.session_start, r.event_count) for r in sessionize(events).collect()}
+    distinct = clean.earliest_user_events(events, ["event_id", "user_id", "event_time", "ingested_at"])
+    theirs = (
+        distinct.groupBy("user_id", F.session_window(F.col("event_time").cast("timestamp"), "30 minutes"))
+        .agg(F.min("event_time").alias("start"), F.count("*").alias("n"))
+        .collect()
+    )
+    assert ours == {(r.user_id, r.start, r.n) for r in theirs}

@@ -60,3 +60,13 @@ def test_repartitioning_the_input_changes_nothing(spark, root):
     a = sessions.session_metrics(events.repartition(3))
     b = sessions.session_metrics(events.repartition(17, "event_time"))
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_mrr_movements_explain_the_change_of_total_mrr(spark, root):
+    from ledgerlens.plans import periods, revenue
+
+    level = {r.month: r.mrr for r in periods.monthly_mrr(spark, root).collect()}
+    moves = {r.month: r.net_new_mrr for r in revenue.mrr_movements(spark, root).collect()}
+    months = sorted(level)
+    for prev, cur in zip(months, months[1:]):
+        assert moves[cur] == level[cur] - level[prev]
