@@ -1,8 +1,7 @@
 """Approximate aggregates for dashboards at scale.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) that
-merge on the map side, so memory per group is fixed however many rows the
-group has.  Quantiles use Spark's mergeable quantile summaries
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which
+merge on the map side and can be unioned across periods.  Quantiles use Spark's mergeable quantile summaries
 (``percentile_approx``), which return values that occur in the data.
 """
 
@@ -15,29 +14,33 @@ from ledgerlens.functions.dates import day_of, month_of
 from ledgerlens.operators.sessions import label_sessions, session_summary
 from ledgerlens.sources import clean
 
-# Relative standard deviation of the distinct-count sketches: 0.5% keeps the
-# estimate well within 2% of the true count (four standard deviations).
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketches: 2**16 buckets give a relative standard
+# error of about 0.4%, so estimates stay within 2% of the true count.
+SKETCH_LG_K = 16
 # Accuracy of the quantile summaries: rank error at most 1 / QUANTILE_ACCURACY
 # of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_active_users(events: DataFrame) -> DataFrame:
-    """Estimated distinct users per day and per month, in one pass over the events.
+def approx_active_users(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per day and per month, from one pass over the events.
 
-    Each event contributes one row per grain, so a single shuffle on
-    (grain, period) serves both.
+    One DataSketches HLL sketch is built per day (``hll_sketch_agg``; sketches
+    stay in a compact list form while a day has few users, so memory follows
+    the data), and each month is the union of its days' sketches, so monthly
+    counts need no second pass over the events.  Day sketches could be stored
+    and re-unioned for any longer period.
     """
     users = events.where(F.col("user_id").isNotNull())
-    grains = F.array(
-        F.struct(F.lit("day").alias("grain"), day_of("event_time").alias("period")),
-        F.struct(F.lit("month").alias("grain"), month_of("event_time").alias("period")),
+    daily = users.groupBy(day_of("event_time").alias("period")).agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("_sketch")
     )
-    exploded = users.select("user_id", F.explode(grains).alias("_g")).select("_g.grain", "_g.period", "user_id")
-    return exploded.groupBy("grain", "period").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("approx_users")
+    days = daily.select(F.lit("day").alias("grain"), "period", F.hll_sketch_estimate("_sketch").alias("approx_users"))
+    months = daily.groupBy(month_of("period").alias("period")).agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    months = months.select(
+        F.lit("month").alias("grain"), "period", F.hll_sketch_estimate("_sketch").alias("approx_users")
     )
+    return days.unionByName(months).withColumn("approx_users", F.col("approx_users").cast("long"))
 
 
 def approx_session_duration_quantiles(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
