@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -30,25 +30,3 @@ def previous_value(
     if previous == "calendar":
         return F.when(F.lag(period).over(w) == F.add_months(F.col(period), -months), prev)
     raise ValueError(f"previous must be 'row' or 'calendar', not {previous!r}")
-
-
-def with_change(
-    df: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    value: str,
-    previous: str = "row",
-    prev_name: str = "previous",
-    diff_name: str | None = "change",
-    growth_name: str | None = "growth",
-) -> DataFrame:
-    """Add the previous value, the difference and the growth fraction (NULL on a zero base)."""
-    out = df.withColumn(prev_name, previous_value(keys, period, value, previous))
-    if diff_name:
-        out = out.withColumn(diff_name, F.col(value) - F.col(prev_name))
-    if growth_name:
-        out = out.withColumn(
-            growth_name,
-            F.try_divide((F.col(value) - F.col(prev_name)).cast("double"), F.col(prev_name).cast("double")),
-        )
-    return out

@@ -35,27 +35,3 @@ def day_spine(spark: SparkSession, start: DateLike, end: DateLike, name: str = "
     return spark.range(1).select(
         F.explode(F.sequence(_date(start), _date(end), F.expr("interval 1 day"))).alias(name)
     )
-
-
-def spine_over(bounds: DataFrame, lo: str, hi: str, unit: str, name: str) -> DataFrame:
-    """Periods between data-driven bounds held in the one-row frame ``bounds``.
-
-    ``unit`` is ``'day'`` or ``'month'``.  An empty ``bounds`` (or NULL bounds)
-    gives an empty spine.
-    """
-    step = F.expr(f"interval 1 {unit}")
-    lo_c, hi_c = F.col(lo), F.col(hi)
-    if unit == "month":
-        lo_c, hi_c = F.trunc(lo_c, "month"), F.trunc(hi_c, "month")
-    return bounds.where(lo_c.isNotNull() & hi_c.isNotNull() & (lo_c <= hi_c)).select(
-        F.explode(F.sequence(lo_c, hi_c, step)).alias(name)
-    )
-
-
-def fill_periods(spine: DataFrame, facts: DataFrame, period: str, zeros: dict[str, object]) -> DataFrame:
-    """Left-join ``facts`` (keyed by ``period``) onto ``spine`` and fill missing measures.
-
-    The spine is calendar-bounded, so it is broadcast to the fact side's partitions.
-    """
-    joined = F.broadcast(spine).join(facts, period, "left")
-    return joined.fillna(zeros) if zeros else joined
