@@ -305,3 +305,42 @@ def test_hierarchy_root_cycle_and_null_name(spark):
     chains = {r.employee_id: (list(r.chain), r.chain_end) for r in hierarchy.manager_chain(org).collect()}
     assert chains[1] == ([], "root") and chains[4] == ([3, 2, 1], "root")
     assert chains[6] == ([7, 6], "cycle") and chains[8] == ([], "unknown_manager") and chains[9] == ([], "no_manager")
+
+
+def test_activation_window_boundaries(spark):
+    users = spark.createDataFrame(
+        [(1, 1, D(2026, 3, 1)), (2, 1, D(2026, 3, 1)), (3, 1, D(2026, 3, 1)), (4, 1, D(2026, 3, 1)), (5, 1, D(2026, 3, 2))],
+        "user_id bigint, account_id bigint, signup_date date",
+    )
+    ev = _events(spark, [
+        (1, T(2026, 3, 8, 0, 0), "file_created", "f"),  # day 7 at 00:00: inside
+        (2, T(2026, 3, 8, 0, 1), "file_created", "f"),  # day 7 at 00:01: outside
+        (3, T(2026, 2, 28, 23, 59), "file_created", "f"),  # before signup: outside
+        (4, T(2026, 3, 1, 0, 0), "file_created", "f"),  # signup instant: inside
+        (4, T(2026, 3, 5), "file_shared", "f"),
+        (5, T(2026, 3, 2, 12), "File_created", "f"),  # name differs in case: not the event
+    ])
+    out = {r.signup_month: r for r in retention.activation_rate(users, ev).collect()}
+    assert (out[D(2026, 3, 1)].signed_up_users, out[D(2026, 3, 1)].activated_users) == (5, 2)
+    both = retention.activation_all_events(users, ev).first()
+    assert both.activated_users == 1
+
+
+def test_day_n_retention_day_zero_and_window_end(spark):
+    users = spark.createDataFrame([(1, 1, D(2026, 1, 1)), (2, 1, D(2026, 1, 1)), (3, 1, D(2026, 1, 1))],
+                                  "user_id bigint, account_id bigint, signup_date date")
+    ev = _events(spark, [(1, T(2026, 1, 1, 9), "view", None), (2, T(2026, 1, 8, 23, 59), "view", None),
+                         (3, T(2026, 1, 9, 0, 0), "view", None)])
+    (from1,) = retention.day_n_retention(users, ev, 1, 7).collect()
+    (from0,) = retention.day_n_retention(users, ev, 0, 7).collect()
+    assert (from1.cohort_size, from1.retained_users) == (3, 1)
+    assert from0.retained_users == 2
+
+
+def test_weekly_retention_weeks_start_on_monday(spark):
+    # 2026-01-04 is a Sunday, 2026-01-05 a Monday.
+    ev = _events(spark, [(1, T(2026, 1, 4, 23), "view", None), (1, T(2026, 1, 5, 1), "view", None),
+                         (1, T(2026, 1, 19), "view", None)])
+    (row,) = retention.weekly_retention(ev).collect()
+    assert row.signup_week == D(2025, 12, 29)
+    assert (row.retained_week_1, row.retained_week_2, row.retained_week_3) == (1, 0, 1)
