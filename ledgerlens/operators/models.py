@@ -90,10 +90,24 @@ PAYMENT_CATEGORICAL = ["payment_method", "currency", "tier"]
 PAYMENT_NUMERIC = ["log_amount", "hour", "weekday", "merchant_prior_failure_rate"]
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` with the training rows cached for the duration of the fit.
+
+    The indexers and every optimizer iteration read the training set; caching
+    it computes the feature joins once.  The cache is released as soon as the
+    fitted model exists, so nothing stays pinned in executor memory.
+    """
+    train = train.persist()
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
+
+
 def fit_failure_model(features: DataFrame) -> PipelineModel:
     """Fit the failure model on labelled rows."""
     train = features.where(F.col("failed").isNotNull())
-    return _pipeline(PAYMENT_CATEGORICAL, PAYMENT_NUMERIC, "failed").fit(train)
+    return _fit(_pipeline(PAYMENT_CATEGORICAL, PAYMENT_NUMERIC, "failed"), train)
 
 
 def payment_failure_risk(
@@ -206,7 +220,7 @@ CHURN_NUMERIC = [
 
 def fit_churn_model(features: DataFrame) -> PipelineModel:
     """Fit the churn model on cutoffs whose outcome is observable."""
-    return _pipeline(CHURN_CATEGORICAL, CHURN_NUMERIC, "churned").fit(features.where(F.col("churned").isNotNull()))
+    return _fit(_pipeline(CHURN_CATEGORICAL, CHURN_NUMERIC, "churned"), features.where(F.col("churned").isNotNull()))
 
 
 def account_churn_propensity(
