@@ -15,8 +15,9 @@ axis is cut into fixed chunks:
 4. the summary is joined back on (entity, chunk).
 
 Every task therefore sees at most one chunk of one entity.  The summary and
-the labelled rows are two reads of the same input; callers pass only the
-columns they need, so the second read is narrow.
+the labelled rows are two reads of the same input; adaptive execution reuses
+a shuffle stage they share, and callers pass only the columns they need, so
+the second read is narrow.
 """
 
 from __future__ import annotations
