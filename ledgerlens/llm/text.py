@@ -8,6 +8,7 @@ A NULL text counts as empty everywhere.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,13 +69,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base squared and so on, modulo 2**64."""
+@functools.lru_cache(maxsize=2)
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base & _MASK, dtype=np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2**64."""
+    return _powers(base, max(2 * SLICE_BYTES, 1 << n.bit_length()))[:n]
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of 64-bit values; equal spans hash alike wherever they stand."""
     total = np.zeros(len(values) + 1, dtype=np.uint64)
