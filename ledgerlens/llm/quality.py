@@ -24,6 +24,8 @@ WIDTH = 8
 FILTERS = 16
 HIDDEN = 16
 LAGS = range(1, 25)
+#: Texts with a lower score are rejected.
+KEEP = 0.3
 
 Weights = dict[str, np.ndarray]
 

@@ -47,12 +47,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def word_table(texts: DataFrame, tokenizer: str, most: int = TABLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most common words of all texts with their ids: sorted hashes, starts, and flat ids.
-
-    Spark counts the words, each is encoded once, and at most about ``most`` come back.
-    """
-    words = stage(texts.mapInArrow(_count_words, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n")), "words")
+def most_common(words: DataFrame, most: int) -> DataFrame:
+    """The rows of ``words`` with the largest ``n``, at most ``most``; rows that tie near the limit stay out together."""
     level = F.floor(F.log2("n") * 8)
     least, total = 1 << 30, 0
     for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # some hundred levels
@@ -60,6 +56,15 @@ def word_table(texts: DataFrame, tokenizer: str, most: int = TABLE_WORDS) -> tup
         if total > most:
             break
         least = row["level"]
+    return words.where(level >= least)
+
+
+def word_table(texts: DataFrame, tokenizer: str, most: int = TABLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most common words of all texts with their ids: sorted hashes, starts, and flat ids.
+
+    Spark counts the words, each is encoded once, and at most ``most`` come back.
+    """
+    words = stage(texts.mapInArrow(_count_words, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n")), "words")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PartEncoder(tokenizer, word_spans).tokenizer
@@ -68,7 +73,7 @@ def word_table(texts: DataFrame, tokenizer: str, most: int = TABLE_WORDS) -> tup
             packed = pa.array([np.array(x.ids, np.uint32).tobytes() for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("hash"), packed], names=["hash", "ids"])
 
-    table = words.where(level >= least).select("hash", "word").mapInArrow(encode, "hash long, ids binary").toArrow().combine_chunks()
+    table = most_common(words, most).select("hash", "word").mapInArrow(encode, "hash long, ids binary").toArrow().combine_chunks()
     hashes = table["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     ids = [np.frombuffer(x, np.uint32) for x in table["ids"].take(pa.array(order)).to_pylist()]
