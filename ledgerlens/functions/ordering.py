@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.scratch import checkpointed
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -42,7 +44,7 @@ def ordered_index(
         df.repartitionByRange(*sort_key)
         .sortWithinPartitions(*sort_key)
         .withColumn("_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(checkpointed)
         .withColumn("_part", F.shiftright("_tag", 33))
         .withColumn("_offset", F.col("_tag").bitwiseAND(F.lit(_LOW_BITS)))
     )

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.scratch import checkpointed
+
 
 def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False) -> DataFrame:
     """Employees reachable below ``root`` with level and name path.
@@ -35,7 +37,7 @@ def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False)
             F.col("name").alias("hierarchy_path"),
             *([F.array(F.lit(root).cast("long")).alias("above")] if with_above else []),
         )
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     levels = [frontier]
     depth = 1
@@ -58,7 +60,7 @@ def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False)
                 F.concat(F.col("_path"), F.lit(" > "), F.col("name")).alias("hierarchy_path"),
                 *([F.concat(F.col("_above"), F.array(F.col("_parent"))).alias("above")] if with_above else []),
             )
-            .checkpoint(eager=True)
+            .transform(checkpointed)
         )
         levels.append(frontier)
         depth += 1
@@ -134,7 +136,7 @@ def manager_chain(org: DataFrame, max_rounds: int = 64) -> DataFrame:
         .when(F.col("manager_id").isNull(), F.lit("no_manager"))
         .when(F.col("_exists").isNull(), F.lit("unknown_manager"))
         .alias("chain_end"),
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     for _round in range(max_rounds):
         if state.where(F.col("chain_end").isNull()).isEmpty():
             break
@@ -155,7 +157,7 @@ def manager_chain(org: DataFrame, max_rounds: int = 64) -> DataFrame:
             .when(F.col("_end").isNotNull(), F.col("_end"))
             .alias("chain_end"),
         )
-        state = state.where(F.col("chain_end").isNotNull()).unionByName(grown).checkpoint(eager=True)
+        state = state.where(F.col("chain_end").isNotNull()).unionByName(grown).transform(checkpointed)
     return state.select(
         "employee_id", "chain", F.size("chain").cast("int").alias("depth"), "chain_end"
     )

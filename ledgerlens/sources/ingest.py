@@ -17,6 +17,7 @@ from ledgerlens.functions.dates import day_of
 from ledgerlens.operators.patterns import latest_per_key
 from ledgerlens.operators.sessions import label_sessions, session_summary
 from ledgerlens.sources import clean, sinks
+from ledgerlens.sources.scratch import checkpointed
 from ledgerlens.sources.tables import SCHEMAS
 
 EVENT_COLUMNS = ["event_id", "user_id", "event_time", "event_name", "file_id", "props", "ingested_at"]
@@ -144,7 +145,7 @@ def transaction_final_status(payments: DataFrame, events: DataFrame, out: str) -
         touched = touched.unionByName(sinks.anti_join_keys(txns, current, ["txn_id"]))
     else:
         touched = touched.unionByName(txns)
-    touched = touched.distinct().join(txns, "txn_id", "left_semi").checkpoint(eager=True)
+    touched = touched.distinct().join(txns, "txn_id", "left_semi").transform(checkpointed)
     if current is not None and touched.isEmpty():
         return current
     from ledgerlens.functions.status import final_status

@@ -28,18 +28,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return path
+from ledgerlens.sources.scratch import checkpointed, shared_folder
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint directory."""
-    return f"{checkpoint_root(spark).rstrip('/')}/ledgerlens/{job}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,7 +89,7 @@ def append_new(
     if existing is not None:
         new = anti_join_keys(df, existing, keys)
     if return_new:
-        new = new.checkpoint(eager=True)
+        new = new.transform(checkpointed)
     if partition_by:
         new = new.repartitionByRange(*partition_by, *keys)
     writer = new.write.mode("append")

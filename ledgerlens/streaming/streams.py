@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.dates import day_of
 from ledgerlens.sources import clean, ingest, sinks
+from ledgerlens.sources.scratch import checkpointed
 from ledgerlens.sources.tables import SCHEMAS
 
 
@@ -75,7 +76,7 @@ def dedup_events(stream: DataFrame, out: str, checkpoint: str, redelivery_hours:
     schema = SCHEMAS["app_events"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = ingest.first_copies(batch).checkpoint(eager=True)
+        firsts = ingest.first_copies(batch).transform(checkpointed)
         new = firsts
         if sinks.exists(spark, table):
             horizon = firsts.agg(F.min("ingested_at")).first()[0]
@@ -165,7 +166,7 @@ def authorization_rates(stream: DataFrame, payments: DataFrame, out: str, checkp
             F.col("_last")["t"].alias("final_time"),
             F.col("_last")["ok"].alias("is_authorized"),
         ).join(txns.select("txn_id"), "txn_id", "left_semi")
-        changed = changed.checkpoint(eager=True)
+        changed = changed.transform(checkpointed)
         if changed.isEmpty():
             return
         status = sinks.merge_snapshot(changed, status_path, ["txn_id"])
