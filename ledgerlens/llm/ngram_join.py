@@ -4,8 +4,9 @@
    from a fixed-size table of counters over all documents, so any two tasks
    order alike; shared counters only make the order a little less sharp.
 2. Two sets with enough in common share one of the rarest shingles of each.
-   Only documents that meet there, and whose sizes and positions still allow
-   the similarity, are compared.
+   Only documents that meet there are compared, and only if their sizes, the
+   shingle's positions and a bitmap of odd and even counts still allow the
+   similarity.
 3. Each comparison is cut vertically: fixed pivots cut the hash order of
    shingles into fragments, fragments are intersected apart and their
    overlaps summed per pair. No task needs a whole long document.
@@ -34,6 +35,8 @@ from ledgerlens.sources.scratch import stage
 
 COUNTERS = 1 << 22
 FRAGMENTS = 8
+#: Bits that tell, for as many classes of shingles, whether a set has an odd number of them.
+PARITY_BITS = 512
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -46,6 +49,11 @@ def _keys(grams: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(grams ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2))
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    odd = np.bincount((mix(grams) >> np.uint64(55)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _allows(percent: int, a: str, b: str) -> Column:
     """Whether sizes and positions of a shared shingle leave room for the similarity."""
     need = F.ceil(percent * (F.col(f"{a}.n") + F.col(f"{b}.n")) / F.lit(100 + percent))
@@ -111,22 +119,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            n, k1, k2, rare = [], [], [], []
+            n, k1, k2, rare, parity = [], [], [], [], []
             for grams in _sets(batch, words):
                 keys = _keys(grams)
                 n.append(len(grams))
                 k1.append(keys[0])
                 k2.append(keys[1])
                 order = np.lexsort((grams, common.value[(grams & np.uint64(COUNTERS - 1)).astype(np.int64)]))
+                parity.append(_parity(grams))
                 rare.append(grams[order[: len(grams) + 1 + (-percent * len(grams)) // 100]].view(np.int64))
             rows = pa.array(np.arange(row, row + len(n)), pa.int64())
             row += len(n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), rows, pa.array(n, pa.int32()), pa.array(k1, pa.int64()), pa.array(k2, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                names=["id", "node", "n", "k1", "k2", "rare"],
+                [batch.column("id"), rows, pa.array(n, pa.int32()), pa.array(k1, pa.int64()), pa.array(k2, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (rare, parity))],
+                names=["id", "node", "n", "k1", "k2", "rare", "parity"],
             )
 
-    sets = stage(docs.mapInArrow(summarise, f"id {id_type}, node long, n int, k1 long, k2 long, rare array<long>"), "shingles")
+    sets = stage(docs.mapInArrow(summarise, f"id {id_type}, node long, n int, k1 long, k2 long, rare array<long>, parity array<long>"), "shingles")
     # One node for each distinct set.
     first = stage(sets.where("n > 0").groupBy("k1", "k2").agg(F.min("node").alias("node")), "distinct-sets")
     nodes = sets.join(first.select("node"), "node", "left_semi")
@@ -138,7 +147,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     def candidates(x: DataFrame, y: DataFrame, apart: str) -> DataFrame:
         met = x.join(y, "token").where(F.expr(apart) & _allows(percent, "x", "y"))
-        return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        # Every class in which just one of two sets has an odd number holds a shingle that the other set lacks.
+        a, b = (nodes.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("parity").alias(f"p_{k}")) for k in "ab")
+        lacking = "aggregate(zip_with(p_a, p_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+        allowed = f"n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent})"
+        return pairs.join(a, "a").join(b, "b").where(f"{lacking} <= {allowed}").select("a", "b")
 
     each = tokens.select("token", F.struct("at", "n", "node").alias("x"))
     tried = stage(candidates(each, centre, "x.node != y.node"), "pairs")
