@@ -8,6 +8,7 @@ only those it has not met yet.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterator
 
@@ -19,8 +20,8 @@ from ledgerlens.llm.text import BYTE_KEYS, IS_SPACE, byte_slices, span_hashes
 Spans = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 #: Parts and ids that one Python worker remembers; it starts afresh beyond them.
-MOST_PARTS = 1 << 20
-MOST_IDS = 1 << 24
+MOST_PARTS = 1 << 19
+MOST_IDS = 1 << 22
 
 
 def spaced_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,6 +45,18 @@ def spaced_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts, np.append(starts[1:], n), np.searchsorted(starts, offsets)
 
 
+@functools.lru_cache(maxsize=1)
+def load_tokenizer(text: str):
+    """The tokenizer of a file's text, without truncation and padding; one for each Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(text)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class PartEncoder:
     """Encodes slices of text part by part and remembers what it has encoded.
 
@@ -52,12 +65,7 @@ class PartEncoder:
     """
 
     def __init__(self, tokenizer: str, spans: Spans, known: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(tokenizer)
         self.spans = spans
         none = np.zeros(0, np.int64)
         self.known, starts, ids = known or (none.astype(np.uint64), np.zeros(1, np.int64), none.astype(np.uint32))
@@ -107,12 +115,12 @@ class PartEncoder:
 _ENCODERS: dict[tuple, PartEncoder] = {}
 
 
-def worker_encoder(tokenizer: str, spans: Spans) -> PartEncoder:
-    """The encoder that all tasks of one Python worker share."""
-    key = (hash(tokenizer), spans.__name__)
+def worker_encoder(tokenizer: str, spans: Spans, known: Callable[[], tuple] = lambda: None, name: str = "") -> PartEncoder:
+    """The encoder that all tasks of one Python worker share; ``name`` tells what ``known`` gives."""
+    key = (hash(tokenizer), spans.__name__, name)
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = PartEncoder(tokenizer, spans)
+        _ENCODERS[key] = PartEncoder(tokenizer, spans, known())
     return _ENCODERS[key]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import BYTE_KEYS, byte_slices, span_hashes, word_spans
-from ledgerlens.llm.tokens import PartEncoder
+from ledgerlens.llm.tokens import load_tokenizer, worker_encoder
 from ledgerlens.sources.scratch import stage
 
 #: Most words of the table that is sent to all tasks: about 10 MB.
 TABLE_WORDS = 1 << 19
 #: Words that a task counts before it passes them on.
-_HELD = 1 << 21
+_HELD = 1 << 20
+#: Texts decoded at a time.
+_ROWS = 500
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +70,7 @@ def word_table(texts: DataFrame, tokenizer: str, most: int = TABLE_WORDS) -> tup
     words = stage(texts.mapInArrow(_count_words, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n")), "words")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(tokenizer, word_spans).tokenizer
+        encoder = load_tokenizer(tokenizer)
         for batch in batches:
             ids = encoder.encode_batch_fast([w.decode() for w in batch.column("word").to_pylist()], add_special_tokens=False)
             packed = pa.array([np.array(x.ids, np.uint32).tobytes() for x in ids], pa.binary())
@@ -90,12 +93,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", out: s
     for each Python worker. A NULL or empty text has no ids.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    known = docs.sparkSession.sparkContext.broadcast(word_table(texts, tokenizer))
+    known, name = docs.sparkSession.sparkContext.broadcast(word_table(texts, tokenizer)), uuid.uuid4().hex
     names = [c for c in docs.columns if c != out]
     schema = docs.select(*[F.col(f"`{c}`") for c in names], F.array().cast("array<int>").alias(out)).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(tokenizer, word_spans, known.value)
+        encoder = worker_encoder(tokenizer, word_spans, lambda: known.value, name)
         for batch in batches:
             for first, ids, ends in encoder.encode(batch.column(text_col)):
                 rows = batch.slice(first, len(ends) - 1)
@@ -136,7 +139,7 @@ def _with_text(encoded, tokenizer, ids_col, columns, values) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = of.value.__getitem__
-        for batch in batches:
+        for batch in (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS)):
             lists = batch.column(ids_col)
             rows = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in lists]
             made = [values(ids, b" ".join(map(piece, ids.tolist()))) for ids in rows]
