@@ -20,14 +20,13 @@ def final_status(
     a failure counts as authorized); ``authorized_events`` counts ``target``
     events as given (deduplicate first to count exact repeats once).
 
-    One aggregate with map-side combine: ``max(struct(time, is_target))`` orders
-    by time and, among equal times, puts ``true`` last, so a hot key is reduced
-    on every map task before the shuffle.
+    One hash aggregate with map-side combine: the outcome is ``target`` when the
+    latest event of that type is also the latest of all.
     """
     is_target = F.coalesce(F.col(kind) == F.lit(target), F.lit(False))
-    last = F.max(F.struct(F.col(time).alias("t"), is_target.alias("ok")))
+    latest, latest_target = F.max(time), F.max(F.when(is_target, F.col(time)))
     return events.groupBy(key).agg(
-        last["t"].alias("final_time"),
-        last["ok"].alias("is_authorized"),
+        latest.alias("final_time"),
+        F.coalesce(latest_target == latest, F.lit(False)).alias("is_authorized"),
         F.count_if(is_target).alias("authorized_events"),
     )

@@ -3,7 +3,7 @@
 Reachability is found level by level: each level is one join of the current
 frontier with the edges, and each frontier is checkpointed to the session's
 checkpoint directory so the plan does not grow with the depth.  Each reached
-employee carries the ids above it (at most ``max_depth`` of them), which
+employee carries the ids above it, which
 turns subtree sizes into a single aggregate.  Upward
 chains use pointer doubling: every round joins each unfinished chain with
 the chain of its last manager, so the number of rounds grows with the log
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.scratch import checkpointed
 
 
-def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False) -> DataFrame:
+def _reach(org: DataFrame, root: int, with_above: bool = False) -> DataFrame:
     """Employees reachable below ``root`` with level and name path.
 
     With ``with_above`` each row also carries ``above``: the ids of its
@@ -40,10 +40,7 @@ def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False)
         .transform(checkpointed)
     )
     levels = [frontier]
-    depth = 1
     while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise ValueError(f"org chart below {root} is deeper than max_depth={max_depth}")
         parents = frontier.select(
             F.col("employee_id").alias("_parent"),
             F.col("hierarchy_path").alias("_path"),
@@ -63,33 +60,32 @@ def _reach(org: DataFrame, root: int, max_depth: int, with_above: bool = False)
             .transform(checkpointed)
         )
         levels.append(frontier)
-        depth += 1
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
     return out
 
 
-def descendants(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFrame:
+def descendants(org: DataFrame, root: int = 1) -> DataFrame:
     """All direct and indirect reports of ``root`` with level (from 1) and the name path.
 
     A self-managed employee is never its own report, so the root is never
     re-entered; an employee is reached at most once because it has one
-    manager.  Raises when the chart is deeper than ``max_depth``.
+    manager.  For the same reason the search ends by itself at any depth.
     """
-    return _reach(org, root, max_depth).select(
+    return _reach(org, root).select(
         "employee_id", "manager_id", "name", F.col("level").cast("int").alias("level"), "hierarchy_path"
     )
 
 
-def org_levels_and_span(org: DataFrame, root: int = 1, max_depth: int = 100) -> DataFrame:
+def org_levels_and_span(org: DataFrame, root: int = 1) -> DataFrame:
     """Depth, direct reports and whole-tree size of the root and of everyone under it.
 
     Every reached employee carries the ids of its managers up to the root, so
     the size of each reporting tree is one aggregate over those ids: each
     employee counts once for every manager above it.
     """
-    reached = _reach(org, root, max_depth, with_above=True)
+    reached = _reach(org, root, with_above=True)
     totals = reached.select(F.explode("above").alias("employee_id")).groupBy("employee_id").agg(
         F.count("*").alias("total_reports")
     )
@@ -112,7 +108,7 @@ def org_levels_and_span(org: DataFrame, root: int = 1, max_depth: int = 100) ->
     )
 
 
-def manager_chain(org: DataFrame, max_rounds: int = 64) -> DataFrame:
+def manager_chain(org: DataFrame) -> DataFrame:
     """For each employee, the manager ids up to the top and why the chain ends.
 
     ``chain_end`` is ``'root'`` (a self-managed employee is reached),
@@ -137,9 +133,7 @@ def manager_chain(org: DataFrame, max_rounds: int = 64) -> DataFrame:
         .when(F.col("_exists").isNull(), F.lit("unknown_manager"))
         .alias("chain_end"),
     ).transform(checkpointed)
-    for _round in range(max_rounds):
-        if state.where(F.col("chain_end").isNull()).isEmpty():
-            break
+    while not state.where(F.col("chain_end").isNull()).isEmpty():
         last = state.select(
             F.col("employee_id").alias("_last"), F.col("chain").alias("_more"), F.col("chain_end").alias("_end")
         )

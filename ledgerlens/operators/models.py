@@ -169,7 +169,6 @@ def account_churn_features(
         F.count("*").alias("active_subscriptions"),
         F.coalesce(F.sum("monthly_price"), F.lit(0)).cast("double").alias("mrr"),
         F.coalesce(F.sum("seats"), F.lit(0)).cast("double").alias("seats"),
-        F.count_if(F.col("end_date").isNotNull()).alias("scheduled_ends"),
     )
     later = _covering_month_starts(valid, horizon_days, hi).distinct().withColumn("_kept", F.lit(True))
     firsts = valid.groupBy("account_id").agg(F.min("start_date").alias("_since"))
@@ -199,7 +198,6 @@ def account_churn_features(
         F.col("active_subscriptions").cast("double").alias("active_subscriptions"),
         "mrr",
         "seats",
-        F.col("scheduled_ends").cast("double").alias("scheduled_ends"),
         F.datediff("cutoff", "_since").cast("double").alias("tenure_days"),
         F.coalesce("events_prev_month", F.lit(0)).cast("double").alias("events_prev_month"),
         F.coalesce("users_prev_month", F.lit(0)).cast("double").alias("users_prev_month"),
@@ -211,7 +209,6 @@ CHURN_NUMERIC = [
     "active_subscriptions",
     "mrr",
     "seats",
-    "scheduled_ends",
     "tenure_days",
     "events_prev_month",
     "users_prev_month",

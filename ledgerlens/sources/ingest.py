@@ -52,7 +52,7 @@ def ingest_app_events(raw: DataFrame, out: str) -> DataFrame:
     good = good.withColumn("event_date", day_of("event_time"))
     sinks.append_new(good, f"{out}/events", ["event_date", "event_id"], partition_by=["event_date"])
     schema = _with_event_date(SCHEMAS["app_events"])
-    return raw.sparkSession.read.schema(schema).parquet(f"{out}/events").select(*schema.fieldNames())
+    return sinks.read_loads(raw.sparkSession, f"{out}/events", schema)
 
 
 def ingest_payment_events(events: DataFrame, payments: DataFrame, out: str) -> DataFrame:
@@ -70,9 +70,9 @@ def ingest_payment_events(events: DataFrame, payments: DataFrame, out: str) -> D
     tagged = flagged.withColumn("reason", reason).drop("_known")
     sinks.append_new(tagged.where(F.col("reason").isNotNull()), f"{out}/quarantine", [*cols, "reason"])
     good = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", day_of("event_time"))
-    sinks.append_new(good, f"{out}/events", cols, partition_by=["event_date"])
+    sinks.append_new(good, f"{out}/events", cols)
     schema = _with_event_date(SCHEMAS["payment_events"])
-    return events.sparkSession.read.schema(schema).parquet(f"{out}/events").select(*schema.fieldNames())
+    return sinks.read_loads(events.sparkSession, f"{out}/events", schema)
 
 
 def validate_subscriptions(subs: DataFrame, accounts: DataFrame, out: str) -> DataFrame:
@@ -136,8 +136,10 @@ def transaction_final_status(payments: DataFrame, events: DataFrame, out: str) -
     """
     spark = payments.sparkSession
     cols = SCHEMAS["payment_events"].fieldNames()
-    new_events = sinks.append_new(events.select(*cols).dropDuplicates(), f"{out}/events", cols, return_new=True)
-    stored = spark.read.schema(SCHEMAS["payment_events"]).parquet(f"{out}/events")
+    store, schema = f"{out}/events", SCHEMAS["payment_events"]
+    sinks.append_new(events.select(*cols).dropDuplicates(), store, cols)
+    loads, stored = sinks.load_count(spark, store), sinks.read_loads(spark, store, schema)
+    new_events = sinks.read_loads(spark, store, schema, sinks.covered_loads(spark, f"{out}/status"))
     txns = payments.select("txn_id").distinct()
     current = sinks.read_snapshot(spark, f"{out}/status")
     touched = new_events.select(F.col("transaction_id").alias("txn_id"))
@@ -159,7 +161,7 @@ def transaction_final_status(payments: DataFrame, events: DataFrame, out: str) -
         F.coalesce("is_authorized", F.lit(False)).alias("is_authorized"),
         F.coalesce("authorized_events", F.lit(0)).cast("long").alias("authorized_events"),
     )
-    return sinks.merge_snapshot(updates, f"{out}/status", ["txn_id"])
+    return sinks.merge_snapshot(updates, f"{out}/status", ["txn_id"], loads=loads)
 
 
 def upsert_current_stock(snapshots: DataFrame, out: str) -> DataFrame:
@@ -183,20 +185,24 @@ def build_sessions_table(events: DataFrame, out: str, gap_minutes: int = 30) ->
     """Refresh ``<out>/sessions`` from product events, rewriting only the users with new events.
 
     New events of identified users (each event_id once) are appended to
-    ``<out>/events``; every user among them has all sessions recomputed from
+    ``<out>/events``; every user with events that the sessions table does not
+    cover yet, also from a run that stopped early, has all sessions recomputed from
     the stored events, so a late event that bridges or splits sessions
     renumbers them exactly as a full rebuild would.
     """
     spark = events.sparkSession
     valid = first_copies(events.where(F.col("user_id").isNotNull()).select(*EVENT_COLUMNS))
-    new_events = sinks.append_new(valid, f"{out}/events", ["event_id"], return_new=True)
-    users = new_events.select("user_id").distinct()
+    store, schema = f"{out}/events", SCHEMAS["app_events"]
+    sinks.append_new(valid.select(*schema.fieldNames()), store, ["event_id"])
+    loads, affected = sinks.load_count(spark, store), sinks.read_loads(spark, store, schema)
     current = sinks.read_snapshot(spark, f"{out}/sessions")
-    if current is not None and users.isEmpty():
-        return current
-    stored = spark.read.schema(SCHEMAS["app_events"]).parquet(f"{out}/events")
-    affected = stored.join(users, "user_id", "left_semi")
+    if current is not None:
+        covered = sinks.covered_loads(spark, f"{out}/sessions")
+        users = sinks.read_loads(spark, store, schema, covered).select("user_id").distinct()
+        if users.isEmpty():
+            return current
+        affected = affected.join(users, "user_id", "left_semi")
     sessions = session_summary(label_sessions(affected, gap_minutes, event_id=None)).select(
         "user_id", "session_number", "session_start", "session_end", "duration_minutes", "event_count"
     )
-    return sinks.merge_snapshot(sessions, f"{out}/sessions", ["user_id"])
+    return sinks.merge_snapshot(sessions, f"{out}/sessions", ["user_id"], loads=loads)

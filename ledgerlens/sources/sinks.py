@@ -27,8 +27,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerlens.sources.scratch import checkpointed, shared_folder
+from ledgerlens.sources.scratch import shared_folder
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -47,13 +48,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def _parts(spark: SparkSession, path: str, kind: str) -> list[tuple[tuple[int, ...], str, bool]]:
+    """Numbers, folder and state of the parts ``<kind>=<n>[.<m>]`` of the table at ``path``, in order.
+
+    A part counts only when its write was committed. One that a stopped run left
+    unfinished stays where it is and is never read; the next write takes a new number.
+    """
+    fs, p = _fs(spark, path)
+    found = []
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        folder, name = status.getPath().toString(), status.getPath().getName()
+        numbers = name.removeprefix(f"{kind}=").split(".")
+        if name.startswith(f"{kind}=") and all(n.isdigit() for n in numbers):
+            found.append((tuple(map(int, numbers)), folder, exists(spark, f"{folder}/_SUCCESS")))
+    return sorted(found)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed table at ``path``, or None when nothing was committed there yet."""
-    return spark.read.parquet(path) if _committed(spark, path) else None
+def _next(parts: list) -> int:
+    return parts[-1][0][0] + 1 if parts else 0
 
 
 def anti_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,85 +78,96 @@ def anti_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(renamed, cond, "left_anti")
 
 
-def append_new(
-    df: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = (),
-    return_new: bool = False,
-) -> DataFrame | None:
-    """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
+def read_loads(spark: SparkSession, path: str, schema: StructType, start: int = 0) -> DataFrame:
+    """What was appended to the table at ``path``, from load ``start`` on."""
+    folders = [folder for (n, *_), folder, done in _parts(spark, path, "load") if done and n >= start]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+
+
+def load_count(spark: SparkSession, path: str) -> int:
+    """The number that the next load of the table at ``path`` gets."""
+    return _next(_parts(spark, path, "load"))
 
-    Keys compare null-safely.  ``df`` should already hold each key once.  With
-    ``return_new`` the new rows are checkpointed before the write and
-    returned, so the caller still sees exactly them after the table has grown.
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``, as a load of its own.
+
+    Keys compare null-safely.  ``df`` should already hold each key once.  A run
+    that stops halfway leaves nothing that counts, so it can simply run again.
     A partitioned write is range-partitioned on (partition columns, keys)
     first: each task then writes a contiguous run of partition folders, which
     keeps files few and large, and a partition value holding many rows is
     still split across tasks.
     """
     spark = df.sparkSession
-    existing = read_or_none(spark, path) if exists(spark, path) else None
+    parts = _parts(spark, path, "load")
     new = df
-    if existing is not None:
-        new = anti_join_keys(df, existing, keys)
-    if return_new:
-        new = new.transform(checkpointed)
+    if any(done for *_, done in parts):
+        new = anti_join_keys(df, read_loads(spark, path, df.schema), keys)
     if partition_by:
         new = new.repartitionByRange(*partition_by, *keys)
-    writer = new.write.mode("append")
+    writer = new.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return new if return_new else None
+    writer.parquet(f"{path.rstrip('/')}/load={_next(parts)}")
 
 
-def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
-    if not exists(spark, path):
-        return []
-    fs, p = _fs(spark, path)
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot="):
-            try:
-                n = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if _committed(spark, f"{path.rstrip('/')}/{name}"):
-                ids.append(n)
-    return sorted(ids)
+def read_batches(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """What the batches of a stream wrote to the table at ``path``, optionally only those before one."""
+    parts = _parts(spark, path, "batch")
+    folders = [folder for (n, *_), folder, done in parts if done and (before is None or n < before)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as one batch of the table at ``path``, unless that batch is committed already."""
+    tries = [(n[1], done) for n, _, done in _parts(df.sparkSession, path, "batch") if n[0] == batch_id]
+    if not any(done for _, done in tries):
+        df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch={batch_id}.{len(tries)}")
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[tuple[int, ...], str] | None:
+    done = [(n, folder) for n, folder, done in _parts(spark, path, "snapshot") if done]
+    return done[-1] if done else None
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version of the snapshot table at ``path`` (None if there is none)."""
-    ids = _snapshot_ids(spark, path)
-    return spark.read.parquet(f"{path.rstrip('/')}/snapshot={ids[-1]}") if ids else None
+    newest = _newest(spark, path)
+    return spark.read.parquet(newest[1]) if newest else None
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Commit ``df`` as the next version of the snapshot table at ``path`` and return it read back."""
-    spark = df.sparkSession
-    ids = _snapshot_ids(spark, path)
-    target = f"{path.rstrip('/')}/snapshot={(ids[-1] + 1) if ids else 0}"
+def covered_loads(spark: SparkSession, path: str) -> int:
+    """How many loads of its source table the newest version of the snapshot table at ``path`` covers."""
+    newest = _newest(spark, path)
+    return newest[0][1] if newest else 0
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), loads: int = 0) -> DataFrame:
+    """Commit ``df`` as the next version of the snapshot table at ``path`` and return it read back.
+
+    ``loads`` tells how many loads of a source table the version covers.
+    """
+    target = f"{path.rstrip('/')}/snapshot={_next(_parts(df.sparkSession, path, 'snapshot'))}.{loads}"
     if partition_by:
         df = df.repartitionByRange(*partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
-def merge_snapshot(updates: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def merge_snapshot(updates: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), loads: int = 0) -> DataFrame:
     """Upsert ``updates`` (each key once) into the snapshot table at ``path`` and return the new version.
 
     Rows whose key appears in ``updates`` are replaced; all other rows are kept.
     """
-    spark = updates.sparkSession
-    current = read_snapshot(spark, path)
+    current = read_snapshot(updates.sparkSession, path)
     merged = updates
     if current is not None:
         kept = anti_join_keys(current, updates, keys)
         merged = kept.unionByName(updates.select(*current.columns))
-    return write_snapshot(merged, path, partition_by)
+    return write_snapshot(merged, path, partition_by, loads)

@@ -1,8 +1,8 @@
 """Streaming deduplication, sessionization, daily actives and authorization rates.
 
 Exactly-once output: every ``foreachBatch`` handler writes what batch ``n``
-produces into its own folder ``batch_id=n`` and skips a batch whose folder is
-already committed, so a batch replayed after a restart does nothing twice.
+produces into a folder of its own and skips a batch that is already committed,
+so a batch replayed after a restart does nothing twice.
 Handlers whose output is current state (sessions, rates) merge it into a
 snapshot table (``ledgerlens.sources.sinks``) instead; replaying such a batch
 recomputes the same rows.
@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructType
 
 from ledgerlens.functions.dates import day_of
 from ledgerlens.sources import clean, ingest, sinks
@@ -47,21 +48,6 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return query
 
 
-def _batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch_id={batch_id}"
-
-
-def _write_batch_once(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table at ``out`` unless that batch is already committed."""
-    spark = df.sparkSession
-    folder = _batch_folder(out, batch_id)
-    if sinks.exists(spark, f"{folder}/_SUCCESS"):
-        return
-    if sinks.exists(spark, folder):
-        raise RuntimeError(f"{folder} holds an uncommitted write; inspect it before restarting the stream")
-    df.write.mode("errorifexists").parquet(folder)
-
-
 def dedup_events(stream: DataFrame, out: str, checkpoint: str, redelivery_hours: int = 2) -> DataFrame:
     """Emit each event_id once, as its earliest-arriving copy, into ``<out>/events``.
 
@@ -78,19 +64,16 @@ def dedup_events(stream: DataFrame, out: str, checkpoint: str, redelivery_hours:
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = ingest.first_copies(batch).transform(checkpointed)
         new = firsts
-        if sinks.exists(spark, table):
-            horizon = firsts.agg(F.min("ingested_at")).first()[0]
-            if horizon is not None:
-                earlier = (
-                    spark.read.parquet(table)
-                    .where(F.col("batch_id") < batch_id)
-                    .where(F.col("ingested_at") >= F.lit(horizon) - F.expr(f"interval {redelivery_hours} hours"))
-                )
-                new = firsts.join(earlier.select("event_id"), "event_id", "left_anti")
-        _write_batch_once(new.select(*schema.fieldNames()), table, batch_id)
+        horizon = firsts.agg(F.min("ingested_at")).first()[0]
+        if horizon is not None:
+            earlier = sinks.read_batches(spark, table, schema, before=batch_id).where(
+                F.col("ingested_at") >= F.lit(horizon) - F.expr(f"interval {redelivery_hours} hours")
+            )
+            new = firsts.join(earlier.select("event_id"), "event_id", "left_anti")
+        sinks.write_batch(new.select(*schema.fieldNames()), table, batch_id)
 
     run_to_end(stream, handle, checkpoint)
-    return spark.read.parquet(table).select(*schema.fieldNames())
+    return sinks.read_batches(spark, table, schema)
 
 
 def sessionize_events(stream: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30) -> DataFrame:
@@ -114,11 +97,12 @@ def sessionize_events(stream: DataFrame, out: str, checkpoint: str, gap_minutes:
     return current.select(*cols)
 
 
-def daily_active_users(stream: DataFrame, out: str, checkpoint: str, lateness: str = "10 days") -> DataFrame:
+def daily_active_users(stream: DataFrame, out: str, checkpoint: str, lateness: str = "11 days") -> DataFrame:
     """Exact distinct users per event date, updated as late rows arrive.
 
     (user, day) pairs are deduplicated in Spark's state store with an
-    event-time watermark of ``lateness``, so state for a day is dropped once
+    event-time watermark of ``lateness``: ten days and one more, because it runs
+    on the start of the day. So state for a day is dropped once
     no more rows for it can arrive.  Each batch writes the count of its new
     pairs per day; the daily total is the sum over batches.
     """
@@ -133,12 +117,11 @@ def daily_active_users(stream: DataFrame, out: str, checkpoint: str, lateness: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.to_date("day_start").alias("day")).agg(F.count("*").alias("new_users"))
-        _write_batch_once(counts, table, batch_id)
+        sinks.write_batch(counts, table, batch_id)
 
     run_to_end(pairs, handle, checkpoint)
-    if not sinks.exists(spark, table):
-        return spark.createDataFrame([], "day date, dau bigint")
-    return spark.read.parquet(table).groupBy("day").agg(F.sum("new_users").cast("long").alias("dau"))
+    counts = sinks.read_batches(spark, table, StructType().add("day", DateType()).add("new_users", LongType()))
+    return counts.groupBy("day").agg(F.sum("new_users").cast("long").alias("dau"))
 
 
 def authorization_rates(stream: DataFrame, payments: DataFrame, out: str, checkpoint: str) -> DataFrame:
