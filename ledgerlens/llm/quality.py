@@ -68,7 +68,8 @@ def _forward(w: Weights, data: np.ndarray, offsets: np.ndarray) -> tuple:
     """Blocks, chunks, the hidden units' largest values and their chunks, and the log odds, for some texts."""
     blocks, first = _blocks(data, offsets)
     chunks = _chunks(w, blocks) if len(blocks) > BLOCK else np.zeros((1, FILTERS + 1), np.float32)
-    chunks = np.vstack([chunks, np.zeros((1, FILTERS + 1), np.float32)])  # the last block begins no chunk
+    chunks = np.vstack([chunks, np.zeros((1, FILTERS + 1), np.float32)])
+    chunks[first[1:] - 1] = 0  # a text's last block begins no chunk
     hidden = np.maximum(chunks @ w["hidden"] + w["hidden_bias"], 0)
     top = np.maximum.reduceat(hidden, first[:-1], axis=0)
     return blocks, first, chunks, hidden, top, top @ w["out"] + w["out_bias"]
@@ -84,6 +85,7 @@ def _gradients(w: Weights, data: np.ndarray, offsets: np.ndarray, labels: np.nda
     to_hidden = np.zeros((len(chosen), HIDDEN), np.float32)
     np.add.at(to_hidden, (row.reshape(at.shape), units), error[:, None] * w["out"] * (top > 0))
     to_chunk = (to_hidden @ w["hidden"].T)[:, :FILTERS] / (2 * BLOCK // STEP)
+    to_chunk[np.isin(chosen, first[1:] - 1)] = 0
     step = 2 * BLOCK // STEP
     padded = np.concatenate([blocks, np.zeros(2 * BLOCK, np.uint8)])
     patch = padded[chosen[:, None] * BLOCK + np.arange(2 * BLOCK + STEP)]
@@ -134,9 +136,9 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, passes: int = 12, b
 
 
 def predict(w: Weights, texts: pa.Array) -> np.ndarray:
-    """The probability of label 1 for each whole text."""
+    """The probability of label 1 for each whole text, to six decimals; single precision holds no more."""
     found = [_forward(w, data, offsets)[-1] for _, data, offsets in byte_slices(texts)]
-    return 1 / (1 + np.exp(-np.concatenate([np.zeros(0), *found]).astype(np.float64)))
+    return np.round(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *found]).astype(np.float64))), 6)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 3000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Weights:
