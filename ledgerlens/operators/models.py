@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,3 +241,52 @@ def account_churn_propensity(
         F.col("mrr").cast("decimal(38,2)").alias("mrr"),
     )
 
+
+# --- customer revenue forecast ---------------------------------------------------------------
+
+REVENUE_FEATURES = ["orders_3m", "orders_12m", "revenue_3m", "revenue_12m", "months_since_first", "months_since_last"]
+
+
+def revenue_features(purchases: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
+    """One row per customer with a purchase up to ``cutoff`` (a month's last day).
+
+    Features use only purchases up to then, over the last three and twelve
+    months. ``next_revenue`` is what the following ``months`` brought.
+    """
+    day = F.lit(cutoff)
+    age = F.months_between(F.last_day(day), F.last_day("order_date"))
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)")
+    past, zero = F.col("order_date") <= day, F.lit(0).cast("decimal(38,2)")
+    total = lambda keep: F.coalesce(F.sum(F.when(keep, revenue)), zero).cast("decimal(38,2)")
+    rows = clean.purchases(purchases).groupBy("user_id").agg(
+        F.count_if(past).alias("past_purchases"),
+        total(past).alias("past_revenue"),
+        total(~past & (age >= -months)).alias("next_revenue"),
+        *[F.count_if(past & (age < m)).cast("double").alias(f"orders_{m}m") for m in (3, 12)],
+        *[total(past & (age < m)).cast("double").alias(f"revenue_{m}m") for m in (3, 12)],
+        F.least(F.max(F.when(past, age)), F.lit(12.0)).alias("months_since_first"),
+        F.least(F.min(F.when(past, age)), F.lit(12.0)).alias("months_since_last"),
+    )
+    return rows.where(F.col("past_purchases") > 0)
+
+
+def customer_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
+    """Revenue expected from every customer in the ``months`` after ``cutoff``, beside what they spent.
+
+    A linear model learns from the same features ``months`` earlier, when the
+    following months lie before ``cutoff``. Without any customer at that time
+    the forecast is 0.
+    """
+    year, month = divmod(12 * cutoff.year + cutoff.month - months, 12)
+    earlier = dt.date(year, month + 1, 1) - dt.timedelta(days=1)
+    known = revenue_features(purchases.where(F.col("order_date") <= F.lit(cutoff)), earlier, months)
+    known = known.withColumn("label", F.col("next_revenue").cast("double"))
+    current = revenue_features(purchases, cutoff, months)
+    if known.isEmpty():
+        scored = current.withColumn("prediction", F.lit(0.0))
+    else:
+        steps = [VectorAssembler(inputCols=REVENUE_FEATURES, outputCol="features"), LinearRegression(regParam=1.0, solver="normal")]
+        scored = Pipeline(stages=steps).fit(known).transform(current)
+    return scored.select(
+        "user_id", "past_purchases", "past_revenue", F.col("prediction").alias("predicted_revenue"), F.col("next_revenue").alias("actual_revenue")
+    )

@@ -9,6 +9,8 @@ payments does not skew a task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,3 +224,32 @@ def payment_retry_recovery(payments: DataFrame, events: DataFrame) -> DataFrame:
     return agg.where(F.col("failed_first_attempts") > 0).withColumn(
         "recovery_rate", ratio("recovered", "failed_first_attempts")
     )
+
+
+def settlement_reconciliation(payments: DataFrame, events: DataFrame) -> DataFrame:
+    """Payments whose settlement ``status`` disagrees with the ``outcome`` of their authorization events, with the ``issue``."""
+    outcome = F.when(F.col("is_authorized"), "authorized").when(F.col("final_time").isNotNull(), "failed").otherwise("none")
+    known = F.col("status").isin("authorized", "refunded", "chargeback", "declined")
+    authorized = F.col("outcome") == "authorized"
+    issue = (
+        F.when(F.col("status").isNull() | ~known, F.when(F.col("outcome") != "none", "status_missing"))
+        .when(F.col("status") == "declined", F.when(authorized, "declined_but_authorized"))
+        .otherwise(F.when(~authorized, "settled_without_authorization"))
+    )
+    rows = payment_outcomes(payments, events).withColumn("outcome", outcome).withColumn("issue", issue)
+    return rows.where(F.col("issue").isNotNull()).select("txn_id", "merchant_id", "amount", "currency", "status", "outcome", "issue")
+
+
+def merchant_daily_totals(payments: DataFrame, merchants: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Authorized amount of every merchant on every day from ``start`` to ``end``, with the change from the day before.
+
+    Payments are summed per merchant and day before they meet the calendar, so
+    a busy merchant has no more rows than any other.
+    """
+    paid = clean.payments(payments.where(F.col("status") == "authorized")).groupBy("merchant_id", day_of("created_at").alias("day"))
+    paid = paid.agg(F.sum("amount").alias("amount"))
+    days = F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))
+    grid = merchants.select("merchant_id", F.explode(days).alias("day")).join(paid, ["merchant_id", "day"], "left")
+    amount = F.coalesce("amount", F.lit(0)).cast(_MONEY)
+    before = F.lag("amount").over(Window.partitionBy("merchant_id").orderBy("day"))
+    return grid.select("merchant_id", "day", amount.alias("amount")).withColumn("dod_change", (F.col("amount") - before).cast(_MONEY))

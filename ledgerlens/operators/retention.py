@@ -229,3 +229,30 @@ def activation_all_events(
 ) -> DataFrame:
     """Share of each signup month's users with all ``required`` events, in any order, within ``days``."""
     return activation(users, events, required, days)
+
+
+def cohort_retention_by_segment(purchases: DataFrame, events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly retention triangles of purchases and of product usage, split by the account's segment and region.
+
+    Users without a known account form a group of their own.
+    """
+    places = users.select("user_id", "account_id").join(accounts.select("account_id", "segment", "region"), "account_id", "left")
+    keys = ["activity", "segment", "region", "cohort"]
+
+    def triangle(activity: str, df: DataFrame, date: str) -> DataFrame:
+        history = period_history(df, "user_id", month_of(date)).join(places, "user_id", "left")
+        cells = history.select(F.lit(activity).alias("activity"), "segment", "region", F.get("periods", 0).alias("cohort"), F.explode("periods").alias("month"))
+        return cells.groupBy(*keys, months_between_starts("cohort", "month").alias("offset")).agg(F.count("*").alias("retained"))
+
+    counts = triangle("purchase", purchases, "order_date").union(triangle("usage", events, "event_time"))
+    size = F.max(F.when(F.col("offset") == 0, F.col("retained"))).over(Window.partitionBy(*keys))
+    return counts.withColumn("cohort_size", size).select(
+        "activity",
+        "segment",
+        "region",
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.col("offset").alias("months_since_signup"),
+        F.col("retained").alias("retained_customers"),
+        "cohort_size",
+        round_ratio("retained", "cohort_size", 4).alias("retention_rate"),
+    )

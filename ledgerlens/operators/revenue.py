@@ -27,11 +27,11 @@ def cohort_revenue(purchases: DataFrame) -> DataFrame:
 
     Purchases are deduplicated and reduced to (user, month) revenue first; the
     per-user month history (bounded by the calendar) gives the cohort without
-    a join.  Cells exist where the cohort has a purchase with known revenue.
+    a join.  Every purchase counts for the cohort and its cells; ``revenue`` is
+    NULL where none of a cell's purchases has a known one.
     """
     per_month = (
         clean.purchases(purchases)
-        .where(F.col("revenue").isNotNull())
         .groupBy("user_id", month_of("order_date").alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -63,15 +63,18 @@ def ltv_curve(purchases: DataFrame, dense: bool = True) -> DataFrame:
     """Cumulative cohort revenue per cohort customer by month since first purchase, to 2 dp.
 
     ``dense`` fills every offset up to the cohort's last purchase offset;
-    otherwise only offsets with purchases appear.
+    otherwise only offsets with known revenue appear.  The value is NULL until
+    the cohort's first known revenue.
     """
     cells = cohort_revenue(purchases)
     if dense:
         bounds = cells.groupBy("cohort").agg(F.max("offset").alias("_last"), F.max("cohort_size").alias("cohort_size"))
         grid = bounds.select("cohort", "cohort_size", F.explode(F.sequence(F.lit(0), "_last")).alias("offset"))
         cells = grid.join(cells.select("cohort", "offset", "revenue"), ["cohort", "offset"], "left")
+    else:
+        cells = cells.where(F.col("revenue").isNotNull())
     running = Window.partitionBy("cohort").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.sum(F.coalesce("revenue", F.lit(0).cast(_MONEY))).over(running)
+    cum = F.sum("revenue").over(running)
     return cells.withColumn("_cum", cum).select(
         F.col("cohort").alias("cohort_month"),
         F.col("offset").cast("int").alias("months_since_signup"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import epoch_micros, minutes_between
@@ -176,3 +176,28 @@ def funnel_ordered(events: DataFrame, steps: Sequence[str] = ("view", "click", "
     # per-user times counts every step.
     row = per_user.agg(*[F.count(f"_t{i}").alias(f"step{i}_users") for i in range(1, len(steps) + 1)])
     return _funnel_row(row, len(steps))
+
+
+def event_paths(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each named event is followed by which in the same session (NULL: by none), and the share of such steps.
+
+    Events are put in order within each hour of a session; the last of an hour
+    then steps to the first of the session's next hour with events. So even a
+    session that never ends is spread over its hours.
+    """
+    named = label_sessions(events, gap_minutes).where(F.col("event_name").isNotNull())
+    named = named.withColumn("hour", F.floor(epoch_micros("event_time") / F.lit(_HOUR_US)))
+    in_hour = Window.partitionBy("user_id", "session_number", "hour").orderBy("event_time", "event_id")
+    steps = named.select(
+        "user_id",
+        "session_number",
+        "hour",
+        "event_name",
+        F.lead("event_name").over(in_hour).alias("next_event"),
+        F.first("event_name").over(in_hour).alias("first_of_hour"),
+    )
+    by_hour = Window.partitionBy("user_id", "session_number").orderBy("hour")
+    across = steps.where(F.col("next_event").isNull()).withColumn("next_event", F.lead("first_of_hour").over(by_hour))
+    pairs = [x.groupBy("event_name", "next_event").agg(F.count("*").alias("n")) for x in (steps.where(F.col("next_event").isNotNull()), across)]
+    counts = pairs[0].union(pairs[1]).groupBy("event_name", "next_event").agg(F.sum("n").alias("transitions"))
+    return counts.withColumn("share", ratio("transitions", F.sum("transitions").over(Window.partitionBy("event_name"))))

@@ -23,3 +23,8 @@ def payment_failure_risk(spark: SparkSession, root: str, split: dt.date = FAILUR
     """Failure probability of transactions created from ``split`` on, learned from earlier ones."""
     payments, events, merchants = tables(spark, root, "payments", "payment_events", "merchants")
     return models.payment_failure_risk(payments, events, merchants, split)
+
+
+def customer_revenue_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """What each customer is expected to spend in the six months after ``cutoff``, beside what they spent."""
+    return models.customer_revenue_forecast(*tables(spark, root, "purchases"), cutoff)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import payments
-from ledgerlens.plans.common import tables
+from ledgerlens.plans.common import REPORT_END, REPORT_START, tables
+from ledgerlens.sources import sinks
 
 
 def authorization_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +62,18 @@ def payment_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_retry_recovery(pay, events)
 
 
+def merchant_daily_totals(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Every merchant's authorized amount per day, with the change from the day before."""
+    return payments.merchant_daily_totals(*tables(spark, root, "payments", "merchants"), start, end)
+
+
+def settlement_reconciliation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Table of payments whose settlement status disagrees with their authorization events."""
+    issues = payments.settlement_reconciliation(*tables(spark, root, "payments", "payment_events"))
+    return sinks.write_snapshot(issues, f"{out or sinks.run_folder(spark, 'settlement_reconciliation')}/issues")
+
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 _OUTCOMES = """
@@ -179,3 +192,28 @@ g AS (
 SELECT merchant_id, month, f::BIGINT AS failed_first_attempts, r::BIGINT AS recovered, r::DOUBLE / f AS recovery_rate
 FROM g WHERE f > 0
 """
+
+MERCHANT_DAILY_TOTALS_SQL = """
+WITH d AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY))::DATE AS day),
+p AS (
+    SELECT merchant_id, created_at::DATE AS day, sum(amount) AS amount FROM (SELECT DISTINCT ON (txn_id) * FROM payments)
+    WHERE status = 'authorized' GROUP BY ALL),
+g AS (SELECT m.merchant_id, d.day, coalesce(p.amount, 0)::DECIMAL(38,2) AS amount FROM merchants m CROSS JOIN d LEFT JOIN p USING (merchant_id, day))
+SELECT *, amount - lag(amount) OVER (PARTITION BY merchant_id ORDER BY day) AS dod_change FROM g
+"""
+
+SETTLEMENT_RECONCILIATION_SQL = """
+WITH last AS (SELECT transaction_id, max(event_time) AS t FROM payment_events GROUP BY 1),
+o AS (
+    SELECT l.transaction_id AS txn_id, CASE WHEN bool_or(coalesce(e.event_type = 'authorized', false)) THEN 'authorized' ELSE 'failed' END AS outcome
+    FROM last l JOIN payment_events e ON e.transaction_id = l.transaction_id AND e.event_time = l.t GROUP BY 1),
+p AS (
+    SELECT txn_id, merchant_id, amount, currency, status, coalesce(outcome, 'none') AS outcome
+    FROM (SELECT DISTINCT ON (txn_id) * FROM payments) LEFT JOIN o USING (txn_id))
+SELECT * FROM (
+    SELECT *, CASE WHEN status IN ('authorized', 'refunded', 'chargeback') AND outcome != 'authorized' THEN 'settled_without_authorization'
+                   WHEN status = 'declined' AND outcome = 'authorized' THEN 'declined_but_authorized'
+                   WHEN coalesce(status NOT IN ('authorized', 'refunded', 'chargeback', 'declined'), true) AND outcome != 'none'
+                       THEN 'status_missing' END AS issue FROM p)
+WHERE issue IS NOT NULL
+"""

@@ -70,6 +70,12 @@ def activation_all_events(spark: SparkSession, root: str) -> DataFrame:
     return retention.activation_all_events(users, events, ("file_created", "file_shared"), 7)
 
 
+def cohort_retention_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Retention triangles of purchases and product usage by account segment and region."""
+    return retention.cohort_retention_by_segment(*tables(spark, root, "purchases", "app_events", "users", "accounts"))
+
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 COHORT_RETENTION_SQL = """
@@ -173,3 +179,18 @@ FROM users u LEFT JOIN r USING (user_id) GROUP BY 1
 
 ACTIVATION_RATE_SQL = _activation_sql(("file_created",))
 ACTIVATION_ALL_EVENTS_SQL = _activation_sql(("file_created", "file_shared"))
+
+COHORT_RETENTION_BY_SEGMENT_SQL = """
+WITH x AS (
+    SELECT DISTINCT 'purchase' AS activity, user_id, date_trunc('month', order_date)::DATE AS month FROM purchases
+    UNION ALL
+    SELECT DISTINCT 'usage', user_id, date_trunc('month', event_time)::DATE FROM app_events WHERE user_id IS NOT NULL),
+c AS (SELECT activity, user_id, min(month) AS cohort FROM x GROUP BY ALL),
+g AS (
+    SELECT x.activity, a.segment, a.region, c.cohort, date_diff('month', c.cohort, x.month)::INT AS k, count(*) AS r
+    FROM x JOIN c USING (activity, user_id) LEFT JOIN users u USING (user_id) LEFT JOIN accounts a USING (account_id) GROUP BY ALL),
+n AS (SELECT *, max(r) FILTER (WHERE k = 0) OVER (PARTITION BY activity, segment, region, cohort) AS n FROM g)
+SELECT activity, segment, region, strftime(cohort, '%Y-%m') AS cohort_month, k AS months_since_signup, r AS retained_customers,
+       n AS cohort_size, round(r * 10000.0 / n) / 10000 AS retention_rate
+FROM n
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import revenue
+from ledgerlens.operators import plan_history, revenue
+from ledgerlens.plans.accounts import PLAN_HISTORY_ROWS
 from ledgerlens.plans.common import REPORT_END, REPORT_START, tables
 
 
@@ -68,10 +71,16 @@ def mrr_movements(spark: SparkSession, root: str, start=REPORT_START, end=REPORT
     return revenue.mrr_movements(subs, start, end)
 
 
+def annual_revenue_retention(spark: SparkSession, root: str, start=dt.date(2025, 1, 1), end=REPORT_END) -> DataFrame:
+    """Net and gross revenue retention over twelve months, with upgrades apart from added subscriptions."""
+    subs, changes = tables(spark, root, "subscriptions", "plan_changes")
+    return plan_history.annual_revenue_retention(plan_history.plan_history(subs, changes), start, end)
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
-_PRICED_PURCHASES = """
-    q AS (SELECT * FROM (SELECT DISTINCT ON (purchase_id) * FROM purchases) WHERE revenue IS NOT NULL),
+_COHORT_CELLS = """
+    q AS (SELECT DISTINCT ON (purchase_id) * FROM purchases),
     c AS (SELECT user_id, date_trunc('month', min(order_date))::DATE AS cohort FROM q GROUP BY user_id),
     sz AS (SELECT cohort, count(*) AS n FROM c GROUP BY cohort),
     cells AS (
@@ -80,7 +89,7 @@ _PRICED_PURCHASES = """
         FROM q JOIN c USING (user_id) GROUP BY 1, 2)"""
 
 COHORT_REVENUE_RETENTION_SQL = f"""
-WITH {_PRICED_PURCHASES}
+WITH {_COHORT_CELLS}
 SELECT a.cohort AS cohort_month, a.k AS months_since_signup, a.rev::DECIMAL(38,2) AS monthly_revenue,
        b.rev::DECIMAL(38,2) AS month0_revenue,
        CASE WHEN b.rev IS NULL OR b.rev = 0 THEN NULL
@@ -93,12 +102,12 @@ def _ltv_sql(dense: bool) -> str:
     grid = (
         "g AS (SELECT cohort, unnest(range(0, max(k) + 1)) AS k FROM cells GROUP BY cohort)"
         if dense
-        else "g AS (SELECT cohort, k FROM cells)"
+        else "g AS (SELECT cohort, k FROM cells WHERE rev IS NOT NULL)"
     )
     return f"""
-WITH {_PRICED_PURCHASES},
+WITH {_COHORT_CELLS},
 {grid},
-d AS (SELECT g.cohort, g.k, coalesce(cells.rev, 0) AS rev FROM g LEFT JOIN cells USING (cohort, k)),
+d AS (SELECT g.cohort, g.k, cells.rev FROM g LEFT JOIN cells USING (cohort, k)),
 run AS (SELECT cohort, k, sum(rev) OVER (PARTITION BY cohort ORDER BY k) AS cum FROM d)
 SELECT run.cohort AS cohort_month, run.k::INT AS months_since_signup,
        (round((run.cum * 100)::DOUBLE / sz.n) / 100)::DECIMAL(38,2) AS cumulative_ltv
@@ -219,3 +228,27 @@ SELECT month, new_mrr::DECIMAL(38,2) AS new_mrr, expansion_mrr::DECIMAL(38,2) AS
        (new_mrr + expansion_mrr + reactivation_mrr - contraction_mrr - churned_mrr)::DECIMAL(38,2) AS net_new_mrr
 FROM mv
 """
+
+ANNUAL_REVENUE_RETENTION_SQL = f"""
+WITH {PLAN_HISTORY_ROWS},
+m AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))::DATE AS month),
+p AS (
+    SELECT account_id, subscription_id, month, coalesce(arg_max(struct_pack(v := monthly_price), version).v, 0) AS price
+    FROM h JOIN m ON valid_from <= last_day(month) AND (valid_to IS NULL OR valid_to >= month) GROUP BY 1, 2, 3),
+b AS (
+    SELECT coalesce(x.account_id, y.account_id) AS account_id, coalesce(x.month, (y.month + INTERVAL 1 YEAR)::DATE) AS month,
+           x.price AS now, y.price AS past
+    FROM p x FULL JOIN p y ON x.subscription_id = y.subscription_id AND x.month = (y.month + INTERVAL 1 YEAR)::DATE),
+a AS (
+    SELECT account_id, month, sum(past) AS s, coalesce(sum(now), 0) AS e,
+           coalesce(sum(greatest(now - past, 0)) FILTER (WHERE now IS NOT NULL AND past IS NOT NULL), 0) AS up,
+           coalesce(sum(greatest(past - now, 0)) FILTER (WHERE now IS NOT NULL AND past IS NOT NULL), 0) AS down,
+           coalesce(sum(now) FILTER (WHERE past IS NULL), 0) AS added, coalesce(sum(past) FILTER (WHERE now IS NULL), 0) AS ended
+    FROM b GROUP BY 1, 2 HAVING count(past) > 0)
+SELECT m.month, count(account_id) AS base_accounts, coalesce(sum(s), 0)::DECIMAL(38,2) AS start_mrr,
+       coalesce(sum(up), 0)::DECIMAL(38,2) AS upgrade_mrr, coalesce(sum(down), 0)::DECIMAL(38,2) AS downgrade_mrr,
+       coalesce(sum(added), 0)::DECIMAL(38,2) AS added_mrr, coalesce(sum(ended), 0)::DECIMAL(38,2) AS ended_mrr,
+       coalesce(sum(e), 0)::DECIMAL(38,2) AS end_mrr, sum(e)::DOUBLE / nullif(sum(s), 0)::DOUBLE AS net_retention,
+       sum(least(s, e))::DOUBLE / nullif(sum(s), 0)::DOUBLE AS gross_retention
+FROM m LEFT JOIN a USING (month) WHERE m.month >= DATE '2025-01-01' GROUP BY m.month
+"""

@@ -52,6 +52,12 @@ def funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
     return sessions.funnel_ordered(events, FUNNEL)
 
 
+def event_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Which product event follows which in a session, and how often."""
+    return sessions.event_paths(*tables(spark, root, "app_events"))
+
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.  They
 # sessionize with a plain per-user window, the direct formulation.
 
@@ -128,3 +134,12 @@ t3 AS (SELECT e.user_id, min(e.event_time) AS t FROM e JOIN t2 USING (user_id)
 counts AS (SELECT (SELECT count(*) FROM t1) AS s1, (SELECT count(*) FROM t2) AS s2, (SELECT count(*) FROM t3) AS s3)
 {_RATES}
 """
+
+EVENT_PATHS_SQL = f"""
+WITH {_SESSIONS},
+p AS (
+    SELECT event_name, lead(event_name) OVER (PARTITION BY user_id, sid ORDER BY event_time, event_id) AS next_event
+    FROM s WHERE event_name IS NOT NULL),
+c AS (SELECT event_name, next_event, count(*) AS transitions FROM p GROUP BY ALL)
+SELECT *, transitions::DOUBLE / sum(transitions) OVER (PARTITION BY event_name) AS share FROM c
+"""

@@ -42,6 +42,15 @@ SCHEMAS: dict[str, StructType] = {
         ("start_date", DateType()),
         ("end_date", DateType()),
     ),
+    "plan_changes": _schema(
+        ("change_id", LongType()),
+        ("subscription_id", LongType()),
+        ("change_date", DateType()),
+        ("old_plan", StringType()),
+        ("new_plan", StringType()),
+        ("old_price", DecimalType(10, 2)),
+        ("new_price", DecimalType(10, 2)),
+    ),
     "users": _schema(
         ("user_id", LongType()),
         ("account_id", LongType()),

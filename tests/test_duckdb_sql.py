@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_matches, duck
 
-MODULES = ["churn", "retention", "revenue", "periods", "sessions", "payments", "patterns", "hierarchy", "jobs", "streams"]
+MODULES = ["churn", "retention", "revenue", "periods", "sessions", "payments", "patterns", "hierarchy", "jobs", "streams", "accounts"]
 
 
 def _pairs():

@@ -87,3 +87,22 @@ def test_failure_model_finds_a_planted_signal(spark):
     held = model.transform(features.where(F.col("created_at") >= F.lit(split)))
     auc = BinaryClassificationEvaluator(labelCol="failed", rawPredictionCol="rawPrediction").evaluate(held)
     assert auc > 0.8
+
+
+def test_revenue_forecast_beats_the_mean_and_sees_no_future(spark, data_root):
+    purchases = read_table(spark, f"{data_root}/sf0.1", "purchases")
+    cutoff = dt.date(2025, 6, 30)
+    rows = {r["user_id"]: r for r in models.customer_revenue_forecast(purchases, cutoff).collect()}
+    actual = [float(r["actual_revenue"]) for r in rows.values()]
+    mean = sum(actual) / len(actual)
+    error = sum((r["predicted_revenue"] - float(r["actual_revenue"])) ** 2 for r in rows.values())
+    assert len(rows) >= 1000 and error < sum((a - mean) ** 2 for a in actual)
+    blind = models.customer_revenue_forecast(purchases.where(F.col("order_date") <= F.lit(cutoff)), cutoff).collect()
+    assert len(blind) == len(rows)
+    assert all(abs(r["predicted_revenue"] - rows[r["user_id"]]["predicted_revenue"]) < 1e-6 and r["actual_revenue"] == 0 for r in blind)
+
+
+def test_revenue_forecast_without_history(spark):
+    one = spark.createDataFrame([(1, 1, dt.date(2025, 6, 30), None)], "purchase_id long, user_id long, order_date date, revenue decimal(18,2)")
+    assert [tuple(r) for r in models.customer_revenue_forecast(one, dt.date(2025, 6, 30)).collect()] == [(1, 1, 0, 0.0, 0)]
+    assert models.customer_revenue_forecast(one.limit(0), dt.date(2025, 6, 30)).count() == 0
