@@ -85,7 +85,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
     wanted = stage(nodes.join(ends, "node", "left_semi").select("node", "id", "n", "k1", "k2"), "compared")
     texts = docs.join(wanted.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     cut = texts.select("text").mapInArrow(fragments, "k1 long, k2 long, fragment int, grams array<long>")
-    cut = cut.dropDuplicates(["k1", "k2", "fragment"]).join(wanted, ["k1", "k2"]).select("node", "n", "fragment", "grams")
+    # One shuffle by set serves both the removal of repeated rows and the join.
+    cut = cut.repartition("k1", "k2").dropDuplicates(["k1", "k2", "fragment"]).join(wanted, ["k1", "k2"])
+    cut = cut.select("node", "n", "fragment", "grams")
     cut = stage(cut, "fragments")
     x = cut.select(F.col("node").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("of_a"))
     y = cut.select(F.col("node").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("of_b"))
