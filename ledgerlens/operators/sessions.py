@@ -152,24 +152,26 @@ def funnel_unordered(events: DataFrame, steps: Sequence[str] = ("view", "click",
 def funnel_ordered(events: DataFrame, steps: Sequence[str] = ("view", "click", "purchase")) -> DataFrame:
     """Users completing the funnel in order: each step's earliest event at or after the previous step's.
 
-    Each step is an aggregate of one event name joined to the previous
-    step's per-user time, so no per-user window is needed; the per-user side
-    has one row per user and Spark broadcasts it when small.
+    Events are first reduced to the earliest per user, step and hour. That is
+    all a later hour needs; only in the hour of the previous step do single
+    events matter, and those are joined on user and hour. So no task gets all
+    events of a busy user.
     """
     steps = list(steps)
     ev = events.where(F.col("user_id").isNotNull() & F.col("event_name").isin(steps)).select(
-        "user_id", "event_name", "event_time"
+        "user_id", "event_name", "event_time", F.floor(epoch_micros("event_time") / F.lit(_HOUR_US)).alias("hour")
     )
-    reached = ev.where(F.col("event_name") == steps[0]).groupBy("user_id").agg(F.min("event_time").alias("_t1"))
+    hourly = ev.groupBy("user_id", "event_name", "hour").agg(F.min("event_time").alias("event_time"))
+    reached = hourly.where(F.col("event_name") == steps[0]).groupBy("user_id").agg(F.min("event_time").alias("_t1"))
     per_user = reached
     for i, step in enumerate(steps[1:], 2):
-        nxt = (
-            ev.where(F.col("event_name") == step)
-            .join(reached.select("user_id", F.col(f"_t{i - 1}").alias("_prev")), "user_id")
-            .where(F.col("event_time") >= F.col("_prev"))
-            .groupBy("user_id")
-            .agg(F.min("event_time").alias(f"_t{i}"))
-        )
+        prev = reached.select("user_id", F.col(f"_t{i - 1}").alias("_prev"))
+        prev = prev.withColumn("_hour", F.floor(epoch_micros("_prev") / F.lit(_HOUR_US)))
+        later = hourly.where(F.col("event_name") == step).join(prev, "user_id").where(F.col("hour") > F.col("_hour"))
+        same = ev.where(F.col("event_name") == step).join(prev.withColumnRenamed("_hour", "hour"), ["user_id", "hour"])
+        same = same.where(F.col("event_time") >= F.col("_prev"))
+        nxt = later.select("user_id", "event_time").union(same.select("user_id", "event_time"))
+        nxt = nxt.groupBy("user_id").agg(F.min("event_time").alias(f"_t{i}"))
         per_user = per_user.join(nxt, "user_id", "left")
         reached = nxt
     # Step k's users are a subset of step k-1's, so one pass over the
