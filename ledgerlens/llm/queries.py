@@ -20,7 +20,7 @@ from ledgerlens.llm import (
     tokens,
     word_table,
 )
-from ledgerlens.sources.scratch import shared_folder
+from ledgerlens.sources.scratch import shared_folder, stage
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,7 +78,7 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words to take of every document so that sources weigh 1, 2, 3 in turn."""
     docs = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix_sources(stage(docs, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
