@@ -1,21 +1,16 @@
-"""Removal of repeated multi-line passages by content-defined chunks of lines."""
+"""Removal of repeated passages, wherever they begin and end: anchors find them, windows of words mark them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.scratch import stage
 
-#: A line of so many words is a chunk of its own; shorter lines are cut where the lowest bits of the rolling hash are 0.
-LONG_LINE = 16
-CUT_MASK = 3
-
-
-def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+#: Fewer words than this stay if a passage ends so soon after a line's begin, or begins so shortly before its end.
+LEAST_IN_LINE = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,72 +18,129 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def chunks_of_lines(text: Column) -> Column:
-    """The text cut into runs of lines; joining them with line breaks gives the text back.
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(text, r"\s+"), lambda x: F.xxhash64(x))
+
+
+def _span(first: Column, last: Column) -> Column:
+    """The numbers from ``first`` to ``last``, none if ``last`` is smaller."""
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
 
-    Whether a line begins a chunk depends on a rolling hash over it and the line
-    before, and on their lengths. Inserting or deleting lines elsewhere moves no cut.
+def _anchors(text: Column, window: int, words: int) -> Column:
+    """Position and hash of runs of ``words`` words that begin at the word with the least hash of any ``window`` words.
+
+    The choice depends on those words alone, so every repeat of ``window + words - 1`` words has an anchor in common.
     """
 
-    def facts(lines: Column) -> Column:
-        return F.struct(
-            lines.alias("lines"),
-            F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
-            F.transform(lines, lambda x: _words(x) >= LONG_LINE).alias("long"),
-        )
+    def chosen(hashes: Column) -> Column:
+        ranked = F.transform(hashes, lambda x, i: F.shiftleft(x, 32).bitwiseOR(i.cast("long")))
+        starts = _span(F.lit(0), F.size(hashes) - (window + words - 1))
+        least = _let(ranked, lambda r: F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(r, i + 1, window)))))
+        at = F.transform(least, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+        return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, words)).alias("hash")))
+
+    return _let(_word_hashes(text), chosen)
+
+
+def _windows(text: Column, anchors: Column, words: int, min_words: int) -> Column:
+    """Position and hash of all runs of ``min_words`` words that hold one of the anchors."""
+
+    def around(hashes: Column) -> Column:
+        last = F.size(hashes) - min_words
+        starts = F.flatten(F.transform(anchors, lambda i: _span(F.greatest(i - (min_words - words), F.lit(0)), F.least(i, last))))
+        return F.transform(F.array_distinct(starts), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, min_words)).alias("hash")))
 
-    def begins(of: Column, i: Column) -> Column:
-        last, this = F.get(of["hashes"], i - 1), F.get(of["hashes"], i)
-        rolled = F.shiftleft(last, 1).bitwiseXOR(F.shiftrightunsigned(last, 63)).bitwiseXOR(this)
-        return (i == 0) | F.get(of["long"], i) | F.get(of["long"], i - 1) | (rolled.bitwiseAND(F.lit(CUT_MASK)) == 0)
+    return _let(_word_hashes(text), around)
 
-    def cut(of: Column) -> Column:
-        n = F.size(of["lines"])
-        starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: begins(of, i))
-        return _let(
-            starts,
-            lambda at: F.transform(
-                at, lambda a, k: F.array_join(F.slice(of["lines"], a + 1, F.coalesce(F.get(at, k + 1), n) - a), "\n")
-            ),
-        )
 
-    return _let(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda lines: _let(facts(lines), cut))
+def _passages(tokens: Column, starts: Column, min_words: int) -> Column:
+    """Begin and end of what the windows at ``starts`` cover, without a few words of a line that goes on differently."""
+    ends_line = lambda i: F.get(tokens, i).contains("\n")
+
+    def trimmed(begin: Column, end: Column) -> Column:
+        breaks = F.filter(_span(begin, begin + LEAST_IN_LINE - 2), ends_line)
+        first = F.when((begin > 0) & ~ends_line(begin - 1), F.get(breaks, F.lit(0)) + 1)
+        breaks_before = F.filter(_span(end - LEAST_IN_LINE, end - 2), ends_line)
+        last = F.when((end < F.size(tokens)) & ~ends_line(end - 1), F.array_max(breaks_before) + 1)
+        return F.struct(F.coalesce(first, begin).alias("begin"), F.coalesce(last, end).alias("end"))
+
+    def merged(at: Column) -> Column:
+        begins = F.filter(at, lambda x, k: (k == 0) | (F.get(at, k - 1) + min_words < x))
+        ends = F.filter(at, lambda x, k: F.coalesce(F.get(at, k + 1) > x + min_words, F.lit(True)))
+        return F.zip_with(begins, ends, lambda a, b: trimmed(a, F.least(b + min_words, F.size(tokens))))
+
+    return F.filter(_let(F.array_sort(starts), merged), lambda x: x["end"] > x["begin"])
+
+
+def _without(text: Column, starts: Column, copy: Column, min_words: int) -> Column:
+    """The text that is left and the number of words taken out."""
+
+    def cut(tokens: Column) -> Column:
+        whole = F.array(F.struct(F.lit(0).alias("begin"), F.size(tokens).alias("end")))
+        nothing = F.slice(whole, 1, 0)
+        gone = F.when(~copy, _passages(tokens, starts, min_words)).when(F.size(tokens) >= min_words, whole).otherwise(nothing)
+
+        def rest(gone: Column) -> Column:
+            begins = F.concat(F.array(F.lit(0)), F.transform(gone, lambda x: x["end"]))
+            ends = F.concat(F.transform(gone, lambda x: x["begin"]), F.array(F.size(tokens)))
+            parts = F.zip_with(begins, ends, lambda a, b: F.array_join(F.slice(tokens, a + 1, b - a), ""))
+            removed = F.aggregate(gone, F.lit(0), lambda n, x: n + x["end"] - x["begin"])
+            # The line break before a passage at the end of a text goes with it.
+            left = F.array_join(parts, "")
+            at_end = F.coalesce(F.element_at(ends, -1) == F.element_at(begins, -1), F.lit(False)) & (F.size(gone) > 0)
+            return F.struct(F.when(at_end, F.regexp_replace(left, r"\s+\z", "")).otherwise(left).alias("text"), removed.alias("removed"))
+
+        return _let(gone, rest)
+
+    return _let(F.split(text, r"(?<=\s)(?=\S)"), cut)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Take passages of ``min_words`` or more that an earlier document already has out of every text.
+    """Take passages of ``min_words`` or more words that an earlier document already has out of every text.
 
-    Chunks of lines whose hash occurs more than once anywhere are compared byte
-    by byte. The first occurrence, by id and position, stays. Neighbouring
-    repeated chunks count as one passage; shorter ones, such as a common
-    heading, stay everywhere.
+    A passage may begin and end anywhere, also inside a line, and its lines may
+    be of any length or broken elsewhere. Of each run of ``min_words`` words, the first
+    occurrence by id and position stays; all words of later ones go, if they don't
+    overlap the first. Only where a line goes on differently, fewer than
+    ``LEAST_IN_LINE`` words of it stay with it. Runs of words are compared by 64-bit hashes.
 
     Returns all columns of ``docs`` and ``removed_words``. A text may become
     empty. NULL and empty texts stay as they are. Rows with equal id and text
     are one document: they keep or lose the same passages.
+
+    Anchors, about one for every eight words, tell which stretches of text may be
+    repeated. Only there every run of ``min_words`` words is compared. Copies
+    of a whole text are found by its hash and take no part in that.
     """
-    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    chunks = own.select("id", "text_hash", F.posexplode(chunks_of_lines(F.col("text"))).alias("at", "chunk"))
-    chunks = chunks.where("chunk != ''").withColumn("hash", F.xxhash64("chunk"))
-    often = stage(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    seen = stage(chunks.join(often, "hash", "left_semi"), "repeated-chunks")
-    first = seen.groupBy("hash", "chunk").agg(F.min(F.struct("id", "text_hash", "at")).alias("first"), F.count("*").alias("n"))
-    first = stage(first.where("n > 1").drop("n"), "first-chunks")
-    again = seen.join(first, ["hash", "chunk"]).where("not (struct(id, text_hash, at) <=> first)")
-    again = again.select("id", "text_hash", "at", _words(F.col("chunk")).alias("words")).distinct()
-
-    in_text = Window.partitionBy("id", "text_hash")
-    runs = again.withColumn("run", F.col("at") - F.row_number().over(in_text.orderBy("at")))
-    runs = runs.withColumn("total", F.sum("words").over(Window.partitionBy("id", "text_hash", "run"))).where(F.col("total") >= min_words)
-    gone = runs.groupBy("id", "text_hash").agg(F.collect_list("at").alias("gone"), F.sum("words").alias("removed_words"))
-    gone = stage(gone.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "gone", "removed_words"), "removals")
+    words = max(1, min_words // 2)
+    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).where("text != ''")
+    firsts = own.groupBy("text_hash").agg(F.min(F.struct("id")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = own.select("id", "text_hash").join(firsts, "text_hash").where("not (id <=> first.id)").select("id", "text_hash").distinct()
+    copies = stage(copies, "copies")
+
+    anchors = stage(own.select("id", "text_hash", F.inline(_anchors(F.col("text"), min_words - words + 1, words))), "anchors")
+    places = anchors.select("hash", F.col("text_hash").bitwiseXOR(F.col("at").cast("long")).alias("place"))
+    often = places.groupBy("hash").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("hash")
+    found = anchors.join(stage(often, "repeated-anchors"), "hash", "left_semi").groupBy("id", "text_hash").agg(F.collect_set("at").alias("anchors"))
+    found = found.join(copies.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")), F.expr("id <=> _id and text_hash = _hash"), "left_anti")
+    found = stage(found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "anchors"), "suspects")
+
+    same = F.expr("id <=> _id and text_hash = _hash")
+    windows = own.join(found, same).select("id", "text_hash", F.inline(_windows(F.col("text"), F.col("anchors"), words, min_words)))
+    windows = stage(windows, "windows")
+    first = windows.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(first.drop("n"), "hash")
+    again = again.where(f"not (id <=> first.id and text_hash = first.text_hash) or at >= first.at + {min_words}")
+    gone = again.groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts")).withColumn("copy", F.lit(False))
+    gone = gone.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    gone = stage(gone.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "starts", "copy"), "removals")
 
     names = [c for c in docs.columns if c != "removed_words"]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    kept = F.filter(chunks_of_lines(F.col("text")), lambda x, k: ~F.array_contains("gone", k))
-    rows = rows.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    return rows.select(
-        *[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in names],
-        F.coalesce("removed_words", F.lit(0)).cast("long").alias("removed_words"),
-    )
+    others = [F.col(f"`{c}`") for c in names if c not in (id_col, text_col)]
+    rows = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text")).join(gone, same, "left")
+    rest = F.when(F.col("copy").isNotNull(), _without(F.col("text"), F.col("starts"), F.col("copy"), min_words))
+    rows = rows.select("row", "id", F.when(F.col("copy").isNull(), F.struct("text", F.lit(0).alias("removed"))).otherwise(rest).alias("rest"))
+    known = {id_col: F.col("id"), text_col: F.col("rest.text")}
+    return rows.select(*[known.get(c, F.col(f"row.`{c}`")).alias(c) for c in names], F.col("rest.removed").cast("long").alias("removed_words"))
