@@ -1,8 +1,11 @@
-"""Licence scans: whole texts, paragraphs and lines looked up by the digest of their canonical form."""
+"""Licence scans: whole texts, passages, paragraphs and lines looked up by the digest of their canonical form."""
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,36 @@ _ISC_WARRANTY = (
     "THIS SOFTWARE."
 )
 
+#: Where the terms of a longer licence begin after its title, and where they end before its appendix.
+_BEGIN = r"(?m)^ *(?:Everyone is permitted to copy|TERMS AND CONDITIONS FOR USE|1\. Definitions|Redistribution and use)"
+_END = r"(?mi)^ *(?:END OF TERMS AND CONDITIONS|EXHIBIT A -.*)$"
+
+#: Notices that the appendices of longer licences ask for: the licence meant, the text that has it, its first and last words.
+_NOTICES = [
+    ("Apache-2.0", "Apache-2.0", "Licensed under the Apache License", "limitations under the License."),
+    ("GPL-2.0-or-later", "GPL-2.0-only", "This program is free software", "for more details."),
+    ("GPL-3.0-or-later", "GPL-3.0-only", "This program is free software", "for more details."),
+    ("LGPL-2.0-or-later", "LGPL-2.0-only", "This library is free software", "for more details."),
+    ("LGPL-2.1-or-later", "LGPL-2.1-only", "This library is free software", "for more details."),
+    ("MPL-2.0", "MPL-2.0", "This Source Code Form is subject to", "MPL/2.0/."),
+]
+
+
+def _longer_licences() -> list[tuple[str, str]]:
+    """The terms of the licences in ``licence_texts``, their notices, and the usual forms of the BSD licences."""
+    texts = {x.stem: x.read_text() for x in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    terms = {k: re.split(_END, x[re.search(_BEGIN, x).start() :])[0] for k, x in texts.items()}
+    bsd = terms.pop("BSD-3-Clause")
+    forms = [bsd]
+    for one in ("HOLDER", "OWNER"):
+        form = bsd.replace("the University", "the copyright holder").replace("REGENTS AND", "COPYRIGHT HOLDERS AND")
+        forms.append(form.replace("REGENTS OR", f"COPYRIGHT {one} OR"))
+    forms = [("BSD-3-Clause", x) for x in forms] + [("BSD-2-Clause", re.sub(r"(?s)\n3\. .*?permission\.", "", x)) for x in forms]
+    forms += [(name, re.sub(r"(?m)^\d\. ", "* ", x)) for name, x in forms]
+    notices = [(name, re.search(f"(?s){re.escape(a)}.*?{re.escape(b)}", texts[of])[0]) for name, of, a, b in _NOTICES]
+    return [*terms.items(), *forms, *notices]
+
+
 #: Full texts and usual notices of common licences, by SPDX identifier.
 KNOWN_LICENCES = [
     (
@@ -43,6 +76,8 @@ KNOWN_LICENCES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *_longer_licences(),
 ]
 
 #: Spellings that mean the same in a licence, each with the one that stands for both.
@@ -60,9 +95,16 @@ EQUIVALENT_SPELLINGS = [
 ]
 
 #: What is compared as an entire text, the widest first.
-SCOPES = ("document", "paragraph", "line")
-
-_COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(?:copyright|\(c\)|©|all rights reserved)\b?.*$"
+SCOPES = ("document", "passage", "paragraph", "line")
+#: Known texts of so many characters are also found as a passage of any number of lines and paragraphs.
+PASSAGE = 200
+#: A passage is looked up where a line begins with as many words of a known text.
+FIRST_WORDS = 4
+
+#: A copyright line up to its end or to a reservation of rights; lines of a licence that speak of copyright are none.
+_COPYRIGHT_LINE = (
+    r"(?m)^[\s*#/;-]*(?:copyright[\s:]*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)\s*(?:copyright|\d{4})|©)(?:(?!all rights reserved).)*"
+)
 
 
 def canonical(text: Column | str) -> Column:
@@ -73,8 +115,33 @@ def canonical(text: Column | str) -> Column:
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _one_line(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def _digests(part: Column) -> Column:
-    return F.transform(part, lambda x: F.sha2(F.trim(F.regexp_replace(x, r"\s+", " ")), 256))
+    return F.transform(part, lambda x: F.sha2(_one_line(x), 256))
+
+
+def _passages(text: Column, known: list[str]) -> Column:
+    """Digests of what follows each line that begins like a known text, cut to the length of every such text."""
+    known = [x for x in known if len(x) >= PASSAGE]
+    heads = sorted({" ".join(x.split(" ")[:FIRST_WORDS]) for x in known})
+    if not heads:
+        return F.array().cast("array<string>")
+    heads = "|".join(x.replace(" ", r"\s+") for x in heads)
+    begin = rf"(?m)^ *(?=(?:{heads})\b)"
+    lengths = F.array(*[F.lit(n) for n in sorted({len(x) for x in known})])
+
+    def cut(rest: Column) -> Column:
+        whole = F.filter(lengths, lambda n: (F.length(rest) >= n) & F.substring(rest, n + 1, F.lit(1)).isin("", " "))
+        return F.transform(whole, lambda n: F.sha2(F.substring(rest, F.lit(1), n), 256))
+
+    def found(parts: Column) -> Column:
+        rest = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: _one_line(F.array_join(F.slice(parts, i, F.size(parts)), " ")))
+        return F.flatten(F.transform(rest, cut))
+
+    return F.when(text.rlike(begin), F.flatten(F.transform(F.array(F.split(text, begin)), found))).otherwise(F.array().cast("array<string>"))
 
 
 def _at_level(digests: str, level: int) -> Column:
@@ -84,27 +151,33 @@ def _at_level(digests: str, level: int) -> Column:
 def scan_licences(
     docs: DataFrame, known: Iterable[tuple[str, str]] = tuple(KNOWN_LICENCES), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Find documents that are, or contain as a paragraph or line, the entire text of a known licence or notice.
+    """Find documents that are, or contain, the entire text of a known licence or notice.
 
     ``known`` lists (licence, text). Returns ``id_col``, ``licence`` and
-    ``scope`` (``document``, ``paragraph`` or ``line``, the widest that
-    matches), one row for each document row and licence. Texts without a licence,
+    ``scope`` (``document``, ``passage``, ``paragraph`` or ``line``, the widest that
+    matches), one row for each document row and licence. A passage begins with a line and may
+    have any number of lines and paragraphs; notices under ``PASSAGE`` characters
+    must be a whole paragraph or line. Texts without a licence,
     NULL and empty ones give no row. The catalogue is small, so Spark may send it
     to all tasks; texts are not shuffled.
     """
     spark = docs.sparkSession
     texts = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
-    catalogue = spark.range(1).select(F.inline(texts)).select("licence", _digests(F.array(canonical("text")))[0].alias("digest")).distinct()
+    listed = spark.range(1).select(F.inline(texts)).select("licence", _one_line(canonical("text")).alias("text")).distinct().collect()
+    digests = [F.struct(F.lit(r["licence"]).alias("licence"), F.lit(hashlib.sha256(r["text"].encode()).hexdigest()).alias("digest")) for r in listed]
+    catalogue = spark.range(1).select(F.inline(F.array(*digests)))
 
-    units = docs.select(F.col(id_col).alias("id"), canonical(text_col).alias("text"))
+    units = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), canonical(text_col).alias("text"))
     units = units.select(
         "id",
+        "row",
         _digests(F.array("text")).alias("document"),
+        _passages(F.col("text"), [r["text"] for r in listed]).alias("passage"),
         _digests(F.split("text", r"\n\s*\n")).alias("paragraph"),
         _digests(F.split("text", "\n")).alias("line"),
     )
     scopes = [_at_level(scope, level) for level, scope in enumerate(SCOPES)]
-    units = units.select("id", F.monotonically_increasing_id().alias("row"), F.inline(F.concat(*scopes)))
+    units = units.select("id", "row", F.inline(F.concat(*scopes)))
     found = units.join(catalogue, "digest").groupBy("id", "row", "licence").agg(F.min("level").alias("level"))
     scope = F.element_at(F.array(*map(F.lit, SCOPES)), F.col("level") + 1)
     return found.select(F.col("id").alias(id_col), "licence", scope.alias("scope"))
