@@ -131,7 +131,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, id_co
     again from the original vectors.
     """
     ask = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).distinct()
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).distinct()
     parts = max(1, -(-ask.count() // 1024))
     asked = stage(_pack(ask.repartition(parts), whole_task=True), "query-blocks")
     stored = stage(_pack(rows, whole_task=False), "vector-blocks")

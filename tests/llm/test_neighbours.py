@@ -17,3 +17,10 @@ def test_equals_brute_force(spark):
         if q % 50 == 0:
             assert found.pop(q) == [i for _, i in sorted((-round(float(v @ w), 12), i) for i, w in usable if i != q)[:5]]
     assert not found
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.1])] * 9 + [(i, [1.0, i / 5]) for i in range(2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table.where("vec_id = 0"), table, k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
