@@ -28,9 +28,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = stage(ngram_join.near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, and of equal ids one text and row."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    docs = docs.withColumn("_key", key)
+    found = stage(ngram_join.near_duplicates(docs, id_col="_key"), "near-duplicates")
+    others = found.where("_key > component_id").select("_key").distinct()
+    repeated = found.where("_key = component_id and n_shingles > 0").groupBy("_key").count().where("count > 1").select("_key")
+    others, repeated = stage(others, "other-members"), stage(repeated, "repeated-rows")
+    once = docs.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return docs.join(others.union(repeated), "_key", "left_anti").unionByName(once).select(*[c for c in docs.columns if c != "_key"])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

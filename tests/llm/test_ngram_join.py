@@ -1,6 +1,7 @@
 import random
 import re
 
+import corpus_pipeline
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.ngram_join import near_duplicates
 
@@ -61,3 +62,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(41)} | {99: 99, 100: 99}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts: repeated rows, and an id that a near copy shares with a text of its own."""
+    text, clean = (" ".join(f"{x}{k}" for k in range(80)) for x in "ab")
+    rows = [(1, text)] * 3 + [(5, f"{text} more"), (5, clean), (7, clean), (None, clean), (8, ""), (9, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text), (5, clean), (8, ""), (9, None)], key=str)
