@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    collocations,
     fingerprints,
     licences,
     line_dedup,
@@ -15,6 +16,7 @@ from ledgerlens.llm import (
     mixing,
     neighbours,
     ngram_join,
+    page_text,
     quality,
     token_files,
     tokens,
@@ -91,3 +93,13 @@ def word_encodings(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = _tokenizer("word_bpe_49k.json")
     encoded = word_table.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), tokenizer)
     return word_table.digests(encoded.select("doc_id", "ids"), tokenizer)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.main_texts(_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")

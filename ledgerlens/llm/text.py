@@ -55,10 +55,13 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of the first word of each text (one more than texts)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the first word of each text (one more than texts).
+
+    ``spaces`` tells for each of the 256 byte values whether it parts words.
+    """
     solid = np.zeros(len(data) + 2, dtype=bool)
-    solid[1:-1] = ~IS_SPACE[data]
+    solid[1:-1] = ~spaces[data]
     starts = solid[1:-1] & ~solid[:-2]
     ends = solid[1:-1] & ~solid[2:]
     cuts = offsets[1:-1]
