@@ -19,9 +19,11 @@ from ledgerlens.llm.text import BYTE_KEYS, IS_SPACE, byte_slices, span_hashes
 
 Spans = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-#: Parts and ids that one Python worker remembers; it starts afresh beyond them.
+#: Parts and ids that one Python worker remembers: about 27 MB.
 MOST_PARTS = 1 << 19
 MOST_IDS = 1 << 22
+#: Parts given to the tokenizer in one call; its results take some hundred bytes each.
+ENCODED_AT_ONCE = 1 << 12
 
 
 def spaced_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,6 +62,8 @@ def load_tokenizer(text: str):
 class PartEncoder:
     """Encodes slices of text part by part and remembers what it has encoded.
 
+    What it remembers has a fixed size in bytes: each hash has one place in a table, where a newer part
+    replaces an older one, and ids fill one array that starts afresh when it is full.
     ``known`` holds parts encoded beforehand: sorted hashes, where the ids of each
     start in a flat array, and the flat array.
     """
@@ -68,36 +72,45 @@ class PartEncoder:
         self.tokenizer = load_tokenizer(tokenizer)
         self.spans = spans
         none = np.zeros(0, np.int64)
-        self.known, starts, ids = known or (none.astype(np.uint64), np.zeros(1, np.int64), none.astype(np.uint32))
-        self.first = (starts, ids)
-        self.forget()
-
-    def forget(self) -> None:
-        starts, ids = self.first
-        self.rows: dict[int, int] = {}
-        self.starts, self.ids = starts, ids
-
-    def _rows(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Rows of ``starts`` for distinct parts; new ones are encoded."""
-        if len(self.rows) > MOST_PARTS or len(self.ids) > MOST_IDS + len(self.first[1]):
-            self.forget()
-        rows = np.full(len(hashes), -1, np.int64)
+        self.known, self.known_starts, ids = known or (none.astype(np.uint64), np.zeros(1, np.int64), none.astype(np.uint32))
+        self.known_sizes = np.diff(self.known_starts)
+        self.first = len(ids)
+        self.ids = np.zeros(self.first + MOST_IDS, np.uint32)
+        self.ids[: self.first] = ids
+        self.hashes = np.zeros(MOST_PARTS, np.uint64)
+        self.begins = np.zeros(MOST_PARTS, np.int64)
+        self.sizes = np.zeros(MOST_PARTS, np.int32)
+        self.used = self.first
+
+    def _make_room(self, most: int) -> None:
+        """Have space for ``most`` more ids; only a text longer than the whole array makes it grow."""
+        if self.used + most > len(self.ids):
+            self.hashes[:] = 0
+            self.used = self.first
+            if self.first + most > len(self.ids):
+                self.ids = np.concatenate([self.ids[: self.first], np.zeros(most, np.uint32)])
+
+    def _find(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of distinct parts begin, and how many they are; new parts are encoded."""
+        begins, sizes = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
         if len(self.known):
             at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-            rows = np.where(self.known[at] == hashes, at, -1)
-        rest = np.flatnonzero(rows < 0)
-        rows[rest] = [self.rows.get(h, -1) for h in hashes[rest].tolist()]
-        new = np.flatnonzero(rows < 0)
-        if len(new):
-            raw = data.tobytes()
-            parts = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+            hit = self.known[at] == hashes
+            begins[hit], sizes[hit] = self.known_starts[at[hit]], self.known_sizes[at[hit]]
+        place = (hashes % np.uint64(MOST_PARTS)).astype(np.int64)
+        hit = (begins < 0) & (self.hashes[place] == hashes)
+        begins[hit], sizes[hit] = self.begins[place[hit]], self.sizes[place[hit]]
+        new = np.flatnonzero(begins < 0)
+        for some in (new[k : k + ENCODED_AT_ONCE] for k in range(0, len(new), ENCODED_AT_ONCE)):
+            parts = [data[a:b].tobytes().decode() for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
             ids = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            rows[new] = np.arange(len(new)) + len(self.starts) - 1
-            self.rows.update(zip(hashes[new].tolist(), rows[new].tolist(), strict=True))
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
-        return rows
+            sizes[some] = np.fromiter(map(len, ids), np.int64, len(ids))
+            total = int(sizes[some].sum())
+            begins[some] = self.used + np.cumsum(sizes[some]) - sizes[some]
+            self.ids[self.used : self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
+            self.used += total
+        self.hashes[place[new]], self.begins[place[new]], self.sizes[place[new]] = hashes[new], begins[new], sizes[new]
+        return begins, sizes
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first one's position, all ids, and where each text's ids end (from 0 on)."""
@@ -105,8 +118,9 @@ class PartEncoder:
             starts, ends, parts = self.spans(data, offsets)
             hashes = span_hashes(BYTE_KEYS[data], starts, ends)
             distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-            rows = self._rows(data, distinct, starts[at], ends[at])[inverse]
-            begin, size = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
+            self._make_room(2 * len(data) + len(distinct))
+            begins, sizes = self._find(data, distinct, starts[at], ends[at])
+            begin, size = begins[inverse], sizes[inverse]
             total = np.concatenate([[0], np.cumsum(size)])
             where = np.repeat(begin - total[:-1], size) + np.arange(total[-1])
             yield first, self.ids[where], total[parts]

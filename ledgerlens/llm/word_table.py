@@ -19,7 +19,7 @@ from ledgerlens.sources.scratch import stage
 #: Most words of the table that is sent to all tasks: about 10 MB.
 TABLE_WORDS = 1 << 19
 #: Words that a task counts before it passes them on.
-_HELD = 1 << 20
+_HELD = 1 << 18
 #: Texts decoded at a time.
 _ROWS = 500
 
