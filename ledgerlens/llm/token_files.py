@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Encode every text, add ``end_id`` and write a token table to the new folder ``path``, in order of ``id_col``.
 
     ``tokenizer`` is the text of a tokenizer file of the byte-level kind. A NULL or empty text has the
-    end id alone. A NULL ``id_col`` comes first; rows with equal ids come in order of their texts.
+    end id alone. A NULL ``id_col`` comes first; rows with equal ids come in order of a hash of their texts.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
@@ -125,7 +125,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 )
                 before += len(ids)
 
-    ordered = rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    order = [F.col("id"), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "part int, before long, n_tokens long, doc_ids array<long>, doc_ends array<long>, image binary"
     ordered.mapInArrow(encode, schema).write.parquet(path)
 
@@ -136,6 +137,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = table.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     parts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    parts = F.broadcast(parts)  # one short row for each file
     segments = table.join(parts, "part").select((F.col("before") + F.col("offset")).alias("start"), "doc_ids", "doc_ends", "image")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
