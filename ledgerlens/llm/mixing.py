@@ -31,7 +31,7 @@ def mixing_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     filled = running_totals(ranked.withColumn("full", full), [F.col("full")], ["source_size", "weight"])
     size, weight = sizes.agg(F.sum("source_size")).first()[0] or 0, ranked.agg(F.sum("weight")).first()[0] or 0
     level = (F.lit(float(size)) - most * F.col("before_source_size")) / (F.lit(weight) - F.col("before_weight"))
-    first = filled.withColumn("level", level).where("level <= full").agg(F.min_by("level", "full")).first()[0]
+    first = filled.withColumn("level", level).where("level <= full").agg(F.max("level")).first()[0]
     target = F.least(F.lit(first or 0.0) * F.col("weight"), (most * F.col("source_size")).cast("double"))
     return filled.select("source", "source_size", "source_start", target.alias("target"))
 
