@@ -177,7 +177,8 @@ def subscription_revenue_summary(accounts: DataFrame, subs: DataFrame, start: dt
     """Per region and month: MRR level, its growth, active accounts and churned accounts."""
     hi = F.trunc(F.lit(end), "month")
     joined = clean.subscriptions(subs).join(accounts.select("account_id", "region"), "account_id")
-    rows = expand_months(joined, "start_date", "end_date", lo=start, hi=end)
+    before = F.add_months(F.lit(start), -1)  # accounts that were active then can churn in the first month
+    rows = expand_months(joined, "start_date", "end_date", lo=before, hi=end)
     per_account = rows.groupBy("region", "account_id", "month").agg(F.sum("monthly_price").alias("_mrr"))
     level = per_account.groupBy("region", "month").agg(
         F.sum("_mrr").alias("mrr"), F.count("*").alias("active_accounts")
@@ -210,7 +211,8 @@ def saas_monthly_metrics(subs: DataFrame, calendar: DataFrame) -> DataFrame:
     months = calendar.select(F.col("cal_month").alias("month")).distinct()
     lo, hi = months.agg(F.min("month")).scalar(), months.agg(F.max("month")).scalar()
     valid = clean.subscriptions(subs)
-    rows = expand_months(valid, "start_date", "end_date", lo=lo, hi=hi)
+    # From one month earlier on: accounts that were active then can churn in the first month.
+    rows = expand_months(valid, "start_date", "end_date", lo=F.add_months(lo, -1), hi=hi)
     per_account = rows.groupBy("account_id", "month").agg(
         F.count("*").alias("_subs"), F.sum("monthly_price").alias("_mrr")
     )

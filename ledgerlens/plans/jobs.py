@@ -152,8 +152,9 @@ FROM s GROUP BY user_id, sid
 SAAS_MONTHLY_METRICS_SQL = """
 WITH v AS (SELECT DISTINCT ON (subscription_id) * FROM subscriptions WHERE end_date IS NULL OR end_date >= start_date),
 m AS (SELECT DISTINCT cal_month AS month FROM calendar_days),
+known AS (SELECT month FROM m UNION SELECT (min(month) - INTERVAL 1 MONTH)::DATE FROM m),
 act AS (
-    SELECT m.month, v.account_id, count(*) AS subs, sum(v.monthly_price) AS mrr FROM m JOIN v
+    SELECT m.month, v.account_id, count(*) AS subs, sum(v.monthly_price) AS mrr FROM known m JOIN v
       ON v.start_date <= last_day(m.month) AND (v.end_date IS NULL OR v.end_date >= m.month)
     GROUP BY 1, 2),
 lvl AS (SELECT month, count(*) AS a, sum(subs) AS s, sum(mrr) AS mrr FROM act GROUP BY 1),

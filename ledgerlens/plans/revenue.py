@@ -176,7 +176,7 @@ FROM t WINDOW w AS (PARTITION BY region ORDER BY month NULLS LAST)
 SUBSCRIPTION_REVENUE_SUMMARY_SQL = """
 WITH v AS (SELECT DISTINCT ON (subscription_id) * FROM subscriptions WHERE end_date IS NULL OR end_date >= start_date),
 j AS (SELECT v.*, a.region FROM v JOIN accounts a USING (account_id)),
-m AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))::DATE AS month),
+m AS (SELECT unnest(generate_series(TIMESTAMP '2023-12-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))::DATE AS month),
 act AS (
     SELECT j.region, m.month, j.account_id, sum(j.monthly_price) AS p FROM m JOIN j
       ON j.start_date <= last_day(m.month) AND (j.end_date IS NULL OR j.end_date >= m.month)
@@ -187,7 +187,7 @@ gone AS (
     WHERE (a.month + INTERVAL 1 MONTH)::DATE <= DATE '2025-12-01'
       AND NOT EXISTS (SELECT 1 FROM act b WHERE b.account_id = a.account_id AND b.month = (a.month + INTERVAL 1 MONTH)::DATE)
     GROUP BY 1, 2),
-grid AS (SELECT r.region, m.month FROM (SELECT DISTINCT region FROM j) r CROSS JOIN m),
+grid AS (SELECT r.region, m.month FROM (SELECT DISTINCT region FROM j) r CROSS JOIN m WHERE m.month >= DATE '2024-01-01'),
 out AS (
     SELECT g.region, g.month, coalesce(l.mrr, 0)::DECIMAL(38,2) AS mrr, coalesce(l.n, 0)::BIGINT AS active_accounts,
            coalesce(x.n, 0)::BIGINT AS churned_accounts

@@ -8,6 +8,7 @@ same ``out`` resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans.common import tables
 from ledgerlens.sources import sinks
@@ -47,6 +48,15 @@ def streaming_authorization_rates(spark: SparkSession, root: str, out: str | Non
     )
 
 
+def streaming_unanswered_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Payments that got no authorization attempt within an hour, once both extracts are read to their end."""
+    folder = _out(spark, "streaming_unanswered_payments", out)
+    payments, events = (streams.table_stream(spark, root, name) for name in ("payments", "payment_events"))
+    (paid,) = tables(spark, root, "payments")
+    last = paid.agg(F.max("created_at")).first()[0]
+    return streams.unanswered_payments(payments, events, folder, f"{folder}/_checkpoint", complete_until=last)
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 STREAMING_EVENT_DEDUP_SQL = """
@@ -82,3 +92,10 @@ SELECT p.merchant_id, p.created_at::DATE AS day, count(*)::BIGINT AS attempted,
        (count(*) FILTER (WHERE fin.ok))::DOUBLE / count(*) AS authorization_rate
 FROM p JOIN fin ON fin.transaction_id = p.txn_id GROUP BY 1, 2
 """
+
+STREAMING_UNANSWERED_PAYMENTS_SQL = """
+SELECT DISTINCT ON (txn_id) txn_id, merchant_id, created_at, amount FROM payments p
+WHERE NOT EXISTS (
+    SELECT 1 FROM payment_events e
+    WHERE e.transaction_id = p.txn_id AND e.event_time BETWEEN p.created_at AND p.created_at + INTERVAL 1 HOUR)
+"""

@@ -1,4 +1,4 @@
-"""Streaming deduplication, sessionization, daily actives and authorization rates.
+"""Streaming deduplication, sessionization, daily actives, authorization rates and unanswered payments.
 
 Exactly-once output: every ``foreachBatch`` handler writes what batch ``n``
 produces into a folder of its own and skips a batch that is already committed,
@@ -10,12 +10,13 @@ recomputes the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from ledgerlens.functions.dates import day_of
 from ledgerlens.sources import clean, ingest, sinks
@@ -166,3 +167,66 @@ def authorization_rates(stream: DataFrame, payments: DataFrame, out: str, checkp
         return spark.createDataFrame([], "merchant_id bigint, day date, attempted bigint, authorized bigint, authorization_rate double")
     return rates.withColumn("authorization_rate", F.col("authorized") / F.col("attempted"))
 
+
+#: The transaction id of markers, which no payment has.
+_MARKER = -(1 << 63)
+
+
+def _with_markers(stream: DataFrame, markers: DataFrame, id_col: str, time_col: str, delay: str) -> DataFrame:
+    """``stream`` and the completeness markers, which carry a time but are no payments or events.
+
+    Adds the watermark's column ``<time_col>_utc``: the time as an instant, whatever the session's time zone.
+    """
+    own = {id_col: F.lit(_MARKER), time_col: F.col("time")}
+    rows = markers.select(*[own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in stream.schema.fields])
+    instant = F.concat(F.col(time_col).cast("string"), F.lit("Z")).cast("timestamp")
+    return stream.union(rows).withColumn(f"{time_col}_utc", instant).withWatermark(f"{time_col}_utc", delay)
+
+
+def unanswered_payments(
+    payments: DataFrame,
+    events: DataFrame,
+    out: str,
+    checkpoint: str,
+    wait_minutes: int = 60,
+    lateness_days: int = 10,
+    complete_until: dt.datetime | None = None,
+) -> DataFrame:
+    """Payments without any authorization event from their creation to ``wait_minutes`` later, both ends included.
+
+    ``payments`` and ``events`` are streams. Their outer join keeps a payment in Spark's state
+    store until an event answers it, or until events of that time can't arrive any more: those come
+    up to ``lateness_days`` after later ones. Only then is the payment written to ``<out>/unanswered``,
+    once and for good; events leave the state store by the same watermark.
+
+    Payments of the last days wait for later events. ``complete_until`` tells that both streams have
+    delivered everything up to that time, and reports those as well; rows before it that arrive
+    afterwards are ignored. Copies of a payment count once, and events without a payment are ignored.
+    """
+    spark = payments.sparkSession
+    table, marks = f"{out.rstrip('/')}/unanswered", f"{out.rstrip('/')}/complete"
+    mark = StructType().add("time", TimestampNTZType())
+    if not sinks.exists(spark, marks):
+        spark.createDataFrame([], mark).write.mode("append").parquet(marks)
+    markers = spark.readStream.schema(mark).parquet(marks)
+
+    delay = f"{lateness_days} days"
+    paid = _with_markers(payments.select("txn_id", "merchant_id", "created_at", "amount"), markers, "txn_id", "created_at", delay)
+    paid = paid.dropDuplicates(["txn_id", "created_at_utc"])
+    tried = _with_markers(events.select("transaction_id", "event_time"), markers, "transaction_id", "event_time", delay)
+    until = F.col("created_at_utc") + F.expr(f"interval {wait_minutes} minutes")
+    in_time = F.col("event_time_utc").between(F.col("created_at_utc"), until)
+    joined = paid.join(tried, (F.col("txn_id") == F.col("transaction_id")) & in_time, "left_outer")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Filters in the stream itself would reach the scans and remove the markers before the watermarks see them.
+        missed = batch.where(F.col("transaction_id").isNull() & (F.col("txn_id") != _MARKER))
+        sinks.write_batch(missed.select("txn_id", "merchant_id", "created_at", "amount"), table, batch_id)
+
+    run_to_end(joined, handle, checkpoint)
+    if complete_until is not None:
+        beyond = complete_until + dt.timedelta(days=lateness_days, minutes=wait_minutes, seconds=1)
+        spark.createDataFrame([(beyond,)], mark).write.mode("append").parquet(marks)
+        run_to_end(joined, handle, checkpoint)
+    schema = StructType([SCHEMAS["payments"][c] for c in ("txn_id", "merchant_id", "created_at", "amount")])
+    return sinks.read_batches(spark, table, schema)

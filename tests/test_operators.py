@@ -344,3 +344,13 @@ def test_weekly_retention_weeks_start_on_monday(spark):
     (row,) = retention.weekly_retention(ev).collect()
     assert row.signup_week == D(2025, 12, 29)
     assert (row.retained_week_1, row.retained_week_2, row.retained_week_3) == (1, 0, 1)
+
+
+def test_accounts_that_end_before_the_range_churn_in_its_first_month(spark):
+    subs = _subs(spark, [(1, D(2023, 11, 5), D(2023, 12, 20), "10"), (2, D(2023, 12, 1), None, "5"), (3, D(2023, 10, 1), D(2023, 11, 30), "7")])
+    calendar = spark.createDataFrame([(D(2024, m, 1), D(2024, m, 1)) for m in (1, 2)], "cal_date date, cal_month date")
+    found = {r["month"]: r["churned_accounts"] for r in revenue.saas_monthly_metrics(subs, calendar).collect()}
+    assert found == {D(2024, 1, 1): 1, D(2024, 2, 1): 0}
+    accounts = spark.createDataFrame([(a, "NA") for a in (1, 2, 3)], "account_id long, region string")
+    rows = revenue.subscription_revenue_summary(accounts, subs, D(2024, 1, 1), D(2024, 2, 28)).orderBy("month").collect()
+    assert [(r["month"], r["active_accounts"], r["churned_accounts"]) for r in rows] == [(D(2024, 1, 1), 1, 1), (D(2024, 2, 1), 1, 0)]
