@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.activity import explode_history, period_history
@@ -159,3 +159,23 @@ def boundary_churn(subs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         )
         .withColumn("churn_rate", ratio("churned_users", "active_users"))
     )
+
+
+def subscription_survival(subs: DataFrame, accounts: DataFrame, observed_until: dt.date) -> DataFrame:
+    """Share of subscriptions that outlast each duration at which one ended, per plan and account segment.
+
+    Product-limit estimate: subscriptions still running on ``observed_until`` count as at risk up to
+    their present duration and never as ended. Durations are counted once per group; the windows run
+    over that table, which has at most a row for each day.
+    """
+    last = F.lit(observed_until)
+    known = clean.subscriptions(subs).where(F.col("start_date") <= last).join(accounts.select("account_id", "segment"), "account_id", "left")
+    ended = F.coalesce(F.col("end_date") <= last, F.lit(False))
+    day = (F.date_diff(F.when(ended, F.col("end_date")).otherwise(last), "start_date") + 1).alias("day")
+    groups = ["plan_name", "segment"]
+    days = known.groupBy(*groups, day).agg(F.count("*").alias("all"), F.count_if(ended).alias("ended"))
+    longer = Window.partitionBy(*groups).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = days.withColumn("at_risk", F.sum("all").over(longer)).where(F.col("ended") > 0)
+    shorter = Window.partitionBy(*groups).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    survival = F.product(1 - ratio("ended", "at_risk")).over(shorter)
+    return at_risk.select(*groups, "day", "at_risk", "ended", survival.alias("survival"))

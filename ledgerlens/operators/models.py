@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_of
 from ledgerlens.operators.payments import payment_outcomes
 from ledgerlens.sources import clean
+from ledgerlens.sources.scratch import checkpointed
 
 
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
@@ -290,3 +291,49 @@ def customer_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int
     return scored.select(
         "user_id", "past_purchases", "past_revenue", F.col("prediction").alias("predicted_revenue"), F.col("next_revenue").alias("actual_revenue")
     )
+
+
+# --- customers who buy again ------------------------------------------------------------------
+
+HABITS = ["ln_days", "ln_idle", "ln_age", "idle_share", "pace"]
+
+
+def purchase_habits(purchases: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
+    """How often and how recently each customer bought up to ``cutoff``, and if they ``returned`` within ``months``."""
+    day, past = F.lit(cutoff), F.col("order_date") <= F.lit(cutoff)
+    after = ~past & (F.col("order_date") <= F.last_day(F.add_months(day, months)))
+    when = F.when(past, F.col("order_date"))
+    rows = purchases.groupBy("user_id").agg(
+        F.count_distinct(when).alias("purchase_days"), F.min(when).alias("first_purchase"), F.max(when).alias("last_purchase"), F.max(after).alias("returned")
+    )
+    return rows.where(F.col("purchase_days") > 0)
+
+
+def _habit_features(habits: DataFrame, cutoff: dt.date) -> DataFrame:
+    weeks = lambda c: F.floor(F.date_diff(F.lit(cutoff), c) / 7).cast("double")
+    idle, age, days = weeks("last_purchase"), weeks("first_purchase"), F.least("purchase_days", F.lit(1000)).cast("double")
+    values = [F.log(days), F.log1p(idle), F.log1p(age), idle / (age + 1), days / (age + 4)]
+    return habits.withColumns(dict(zip(HABITS, values, strict=True)))
+
+
+def customer_return_probability(purchases: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
+    """Chance that each customer buys again in the ``months`` after ``cutoff`` (a month's last day), and if they did.
+
+    A logistic regression learns from the same habits ``months`` earlier, when what followed lies
+    before ``cutoff``. Customers with equal habits are one weighted row, so the table that is fitted
+    grows with the weeks and purchase days that occur, not with the customers. Without any customer at that time
+    the chance is one half.
+    """
+    year, month = divmod(12 * cutoff.year + cutoff.month - months, 12)
+    earlier = dt.date(year, month + 1, 1) - dt.timedelta(days=1)
+    known = _habit_features(purchase_habits(purchases.where(F.col("order_date") <= F.lit(cutoff)), earlier, months), earlier)
+    known = known.groupBy(*HABITS, F.col("returned").cast("double").alias("label")).agg(F.count("*").cast("double").alias("customers"))
+    known = checkpointed(known)
+    current = _habit_features(purchase_habits(purchases, cutoff, months), cutoff)
+    if known.isEmpty():
+        scored = current.withColumn("return_probability", F.lit(0.5))
+    else:
+        fit = LogisticRegression(maxIter=50, regParam=1e-3, weightCol="customers")
+        scored = Pipeline(stages=[VectorAssembler(inputCols=HABITS, outputCol="features"), fit]).fit(known).transform(current)
+        scored = scored.withColumn("return_probability", vector_to_array("probability")[1])
+    return scored.select("user_id", "purchase_days", "first_purchase", "last_purchase", "return_probability", "returned")

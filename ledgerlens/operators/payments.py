@@ -253,3 +253,30 @@ def merchant_daily_totals(payments: DataFrame, merchants: DataFrame, start: dt.d
     amount = F.coalesce("amount", F.lit(0)).cast(_MONEY)
     before = F.lag("amount").over(Window.partitionBy("merchant_id").orderBy("day"))
     return grid.select("merchant_id", "day", amount.alias("amount")).withColumn("dod_change", (F.col("amount") - before).cast(_MONEY))
+
+
+def payments_in_euro(payments: DataFrame, fx: DataFrame) -> DataFrame:
+    """Every payment with its amount at the latest euro rate published on or before its day.
+
+    Each rate is listed for all days up to the next one, so payments find theirs by an equi-join on
+    currency and day. That list has at most a row for each currency and day. Payments before the
+    first rate of their currency have no rate; euro needs none.
+    """
+    paid = clean.payments(payments).withColumn("day", day_of("created_at"))
+    rates = clean.fx_rates(fx).where(F.col("currency") != "EUR")
+    following = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    end = F.coalesce(F.date_sub(following, 1), F.greatest("rate_date", paid.agg(F.max("day")).scalar()))
+    days = F.explode(F.sequence("rate_date", "until", F.expr("interval 1 day"))).alias("day")
+    daily = rates.withColumn("until", end).select("currency", "rate_date", "rate_to_eur", days)
+    euro = F.col("currency") == "EUR"
+    found = paid.join(daily, ["currency", "day"], "left").withColumns(
+        {
+            "rate_date": F.when(euro, F.col("day")).otherwise(F.col("rate_date")),
+            "rate_to_eur": F.when(euro, F.lit(1)).otherwise(F.col("rate_to_eur")).cast("decimal(12,6)"),
+        }
+    )
+    return found.select(
+        "txn_id", "merchant_id", "created_at", "amount", "currency", "rate_date", "rate_to_eur",
+        F.date_diff("day", "rate_date").alias("rate_age_days"),
+        (F.col("amount") * F.col("rate_to_eur")).cast("decimal(38,8)").alias("amount_eur"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ledgerlens.functions.dates import epoch_micros, minutes_between
 from ledgerlens.functions.numeric import ratio, round_ratio
 from ledgerlens.functions.runs import label_runs
 from ledgerlens.sources import clean
+from ledgerlens.sources.scratch import stage
 
 _MINUTE_US = 60_000_000
 _HOUR_US = 60 * _MINUTE_US
@@ -180,14 +182,13 @@ def funnel_ordered(events: DataFrame, steps: Sequence[str] = ("view", "click", "
     return _funnel_row(row, len(steps))
 
 
-def event_paths(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """How often each named event is followed by which in the same session (NULL: by none), and the share of such steps.
+def _steps(named: DataFrame) -> DataFrame:
+    """How often each event is followed by which in the same session (NULL: by none).
 
     Events are put in order within each hour of a session; the last of an hour
     then steps to the first of the session's next hour with events. So even a
     session that never ends is spread over its hours.
     """
-    named = label_sessions(events, gap_minutes).where(F.col("event_name").isNotNull())
     named = named.withColumn("hour", F.floor(epoch_micros("event_time") / F.lit(_HOUR_US)))
     in_hour = Window.partitionBy("user_id", "session_number", "hour").orderBy("event_time", "event_id")
     steps = named.select(
@@ -201,5 +202,63 @@ def event_paths(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     by_hour = Window.partitionBy("user_id", "session_number").orderBy("hour")
     across = steps.where(F.col("next_event").isNull()).withColumn("next_event", F.lead("first_of_hour").over(by_hour))
     pairs = [x.groupBy("event_name", "next_event").agg(F.count("*").alias("n")) for x in (steps.where(F.col("next_event").isNotNull()), across)]
-    counts = pairs[0].union(pairs[1]).groupBy("event_name", "next_event").agg(F.sum("n").alias("transitions"))
+    return pairs[0].union(pairs[1]).groupBy("event_name", "next_event").agg(F.sum("n").alias("transitions"))
+
+
+def event_paths(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each named event is followed by which in the same session (NULL: by none), and the share of such steps."""
+    counts = _steps(label_sessions(events, gap_minutes).where(F.col("event_name").isNotNull()))
     return counts.withColumn("share", ratio("transitions", F.sum("transitions").over(Window.partitionBy("event_name"))))
+
+
+def removal_effects(starts: dict[str, int], steps: dict[tuple[str, str | None], int], goal: str) -> tuple[float, dict[str, float]]:
+    """Chance that a random walk over events reaches ``goal``, and the same with each other event as a dead end.
+
+    ``starts`` counts the walks that begin with each event, ``steps`` the moves from one event to the next or to none.
+    """
+    names = sorted(({a for a, _ in steps} | {b for _, b in steps if b is not None} | set(starts)) - {goal})
+    at = {name: k for k, name in enumerate(names)}
+    moves, reach, begin = np.zeros((len(names), len(names))), np.zeros(len(names)), np.zeros(len(names))
+    totals = np.ones(len(names))
+    for name in names:
+        totals[at[name]] = sum(n for (a, _), n in steps.items() if a == name) or 1
+    for (a, b), n in steps.items():
+        if a != goal and b == goal:
+            reach[at[a]] = n / totals[at[a]]
+        elif a != goal and b is not None:
+            moves[at[a], at[b]] = n / totals[at[a]]
+    walks = sum(starts.values())
+    for name in names:
+        begin[at[name]] = starts.get(name, 0) / walks
+    at_once = starts.get(goal, 0) / walks
+
+    def chance(open_: np.ndarray) -> float:
+        return float(at_once + (begin * open_) @ np.linalg.solve(np.eye(len(names)) - moves * open_, reach))
+
+    return chance(np.ones(len(names))), {name: chance(np.arange(len(names)) != at[name]) for name in names}
+
+
+def purchase_attribution(events: DataFrame, goal: str = "purchase", gap_minutes: int = 30) -> DataFrame:
+    """Share of the sessions' ``goal`` events that would be lost if users left at each other event.
+
+    Sessions are cut after their first ``goal`` and read as random walks over event names. Spark
+    counts the walks' steps; what is solved on the driver has a row for each event name. Events
+    without a name are left out. ``removal_effect`` and ``attributed_purchases`` are NULL without any ``goal``.
+    """
+    session, order = ["user_id", "session_number"], F.struct("event_time", "event_id")
+    named = stage(label_sessions(events, gap_minutes).where(F.col("event_name").isNotNull()).select(*session, "event_time", "event_id", "event_name"), "named-events")
+    reached = named.where(F.col("event_name") == goal).groupBy(*session).agg(F.min(order).alias("goal"))
+    walks = named.join(reached, session, "left").where(F.col("goal").isNull() | (order <= F.col("goal"))).drop("goal")
+    walks = stage(walks, "walks")
+    steps = {(a, b): n for a, b, n in _steps(walks).collect()}  # one row for each pair of event names
+    starts = dict(walks.groupBy(*session).agg(F.min_by("event_name", order).alias("name")).groupBy("name").count().collect())
+    spark, schema = events.sparkSession, "event_name string, removal_effect double, attributed_purchases double"
+    rows = []
+    if starts:
+        whole, without = removal_effects(starts, steps, goal)
+        won = reached.count()
+        effects = {name: 1 - c / whole if won else None for name, c in without.items()}
+        total = sum(e for e in effects.values() if e is not None)
+        rows = [(name, e, e / total * won if won and total else None) for name, e in effects.items()]
+    sessions = walks.select(*session, "event_name").distinct().groupBy("event_name").agg(F.count("*").alias("sessions"))
+    return sessions.join(F.broadcast(spark.createDataFrame(rows, schema)), "event_name").select("event_name", "sessions", "removal_effect", "attributed_purchases")

@@ -44,6 +44,11 @@ def growth_accounting(spark: SparkSession, root: str) -> DataFrame:
     return churn.growth_accounting(events)
 
 
+def subscription_survival(spark: SparkSession, root: str, observed_until=REPORT_END) -> DataFrame:
+    """How likely a subscription is to last any number of days, per plan and segment."""
+    return churn.subscription_survival(*tables(spark, root, "subscriptions", "accounts"), observed_until)
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests to
 # check the jobs above with an independent formulation.
 
@@ -142,3 +147,21 @@ r AS (
     FROM m LEFT JOIN life USING (month) LEFT JOIN gone USING (month))
 SELECT *, (new_users + resurrected_users)::DOUBLE / nullif(churned_users, 0) AS quick_ratio FROM r
 """
+
+SUBSCRIPTION_SURVIVAL_SQL = """
+WITH v AS (
+    SELECT DISTINCT ON (subscription_id) * FROM subscriptions
+    WHERE (end_date IS NULL OR end_date >= start_date) AND start_date <= DATE '2025-12-31'),
+d AS (
+    SELECT plan_name, segment, coalesce(end_date <= DATE '2025-12-31', false) AS over,
+           (least(coalesce(end_date, DATE '2025-12-31'), DATE '2025-12-31') - start_date + 1)::INTEGER AS day
+    FROM v LEFT JOIN accounts USING (account_id)),
+e AS (SELECT plan_name, segment, day, count(*) AS ended FROM d WHERE over GROUP BY ALL),
+r AS (
+    SELECT e.*, count(*) AS at_risk FROM e JOIN d
+      ON d.plan_name IS NOT DISTINCT FROM e.plan_name AND d.segment IS NOT DISTINCT FROM e.segment AND d.day >= e.day
+    GROUP BY ALL)
+SELECT a.plan_name, a.segment, a.day, a.at_risk, a.ended, product(1 - b.ended / b.at_risk) AS survival
+FROM r a JOIN r b ON a.plan_name IS NOT DISTINCT FROM b.plan_name AND a.segment IS NOT DISTINCT FROM b.segment AND b.day <= a.day
+GROUP BY ALL
+"""

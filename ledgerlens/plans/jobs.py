@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import payments, periods, revenue
+from ledgerlens.operators import audience, payments, periods, revenue
 from ledgerlens.plans.common import tables
 from ledgerlens.sources import ingest, sinks
 
@@ -85,6 +85,25 @@ def authorization_health_report(spark: SparkSession, root: str, out: str | None
     return monthly
 
 
+def payments_in_euro(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Table of payments converted at the last known rate, and one of those without any usable rate."""
+    folder = _out(spark, "payments_in_euro", out)
+    converted = sinks.write_snapshot(payments.payments_in_euro(*tables(spark, root, "payments", "fx_rates")), f"{folder}/converted")
+    sinks.write_snapshot(converted.where("rate_to_eur is null"), f"{folder}/unconverted")
+    return converted
+
+
+def retention_between_months(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Retention between any two months, from summaries of each month's users.
+
+    With a lasting ``out``, each run adds the summaries of the extract under ``root``; earlier extracts aren't read again.
+    """
+    folder = f"{_out(spark, 'retention_between_months', out)}/summaries"
+    found = audience.month_summaries(*tables(spark, root, "app_events", "users", "accounts"))
+    sinks.append(found, folder)
+    return audience.retention_between_months(sinks.read_loads(spark, folder, found.schema))
+
+
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
 INGEST_APP_EVENTS_SQL = """
@@ -198,3 +217,14 @@ SELECT merchant_id, date_trunc('month', created_at)::DATE AS month, count(*)::BI
        coalesce(sum(CASE WHEN ok THEN amount * r END), 0)::DECIMAL(38,8) AS processed_volume
 FROM k GROUP BY 1, 2
 """
+
+PAYMENTS_IN_EURO_SQL = """
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM payments),
+f AS (SELECT DISTINCT ON (rate_date, currency) * FROM fx_rates WHERE currency != 'EUR'),
+j AS (
+    SELECT p.txn_id, p.merchant_id, p.created_at, p.amount, p.currency,
+           CASE WHEN p.currency = 'EUR' THEN p.created_at::DATE ELSE f.rate_date END AS rate_date,
+           CASE WHEN p.currency = 'EUR' THEN 1 ELSE f.rate_to_eur END::DECIMAL(12,6) AS rate_to_eur
+    FROM p ASOF LEFT JOIN f ON p.currency = f.currency AND p.created_at::DATE >= f.rate_date)
+SELECT *, (created_at::DATE - rate_date)::INTEGER AS rate_age_days, (amount * rate_to_eur)::DECIMAL(38,8) AS amount_eur FROM j
+"""

@@ -28,3 +28,8 @@ def payment_failure_risk(spark: SparkSession, root: str, split: dt.date = FAILUR
 def customer_revenue_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """What each customer is expected to spend in the six months after ``cutoff``, beside what they spent."""
     return models.customer_revenue_forecast(*tables(spark, root, "purchases"), cutoff)
+
+
+def customer_return_probability(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Chance that each customer buys again in the six months after ``cutoff``, beside whether they did."""
+    return models.customer_return_probability(*tables(spark, root, "purchases"), cutoff)

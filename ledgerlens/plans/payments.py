@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import payments
+from ledgerlens.operators import payments, unusual
 from ledgerlens.plans.common import REPORT_END, REPORT_START, tables
 from ledgerlens.sources import sinks
 
@@ -62,6 +62,11 @@ def payment_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_retry_recovery(pay, events)
 
 
+def merchant_unusual_days(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Days on which a merchant took far more or less than its level and weekly pattern suggest."""
+    return unusual.merchant_unusual_days(*tables(spark, root, "payments", "merchants"), start, end)
+
+
 def merchant_daily_totals(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Every merchant's authorized amount per day, with the change from the day before."""
     return payments.merchant_daily_totals(*tables(spark, root, "payments", "merchants"), start, end)

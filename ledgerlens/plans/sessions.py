@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import sessions
+from ledgerlens.operators import sessions, uncertainty
 from ledgerlens.plans.common import tables
 
 FUNNEL = ("view", "click", "purchase")
@@ -52,6 +52,16 @@ def funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
     return sessions.funnel_ordered(events, FUNNEL)
 
 
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Which product events lead to a purchase."""
+    return sessions.purchase_attribution(*tables(spark, root, "app_events"))
+
+
+def rate_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention and purchase conversion with their 95 % intervals."""
+    return uncertainty.rate_confidence_intervals(*tables(spark, root, "app_events"))
+
+
 def event_paths(spark: SparkSession, root: str) -> DataFrame:
     """Which product event follows which in a session, and how often."""
     return sessions.event_paths(*tables(spark, root, "app_events"))

@@ -114,6 +114,11 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     writer.parquet(f"{path.rstrip('/')}/load={_next(parts)}")
 
 
+def append(df: DataFrame, path: str) -> None:
+    """Append all rows of ``df`` to the table at ``path``, as a load of its own."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/load={load_count(df.sparkSession, path)}")
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """What the batches of a stream wrote to the table at ``path``, optionally only those before one."""
     parts = _parts(spark, path, "batch")
