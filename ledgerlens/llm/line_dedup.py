@@ -27,6 +27,18 @@ def _span(first: Column, last: Column) -> Column:
     return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
+def _over_runs(values: Column, size: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of every run of ``size`` values, by doubling; the last ``size - 1`` results hold too few values."""
+
+    def grown(done: Column, have: int) -> Column:
+        if have == size:
+            return done
+        step = min(have, size - have)
+        return _let(F.transform(done, lambda x, i: combine(x, F.get(done, i + step))), lambda longer: grown(longer, have + step))
+
+    return _let(values, lambda v: grown(v, 1))
+
+
 def _anchors(text: Column, window: int, words: int) -> Column:
     """Position and hash of runs of ``words`` words that begin at the word with the least hash of any ``window`` words.
 
@@ -35,9 +47,10 @@ def _anchors(text: Column, window: int, words: int) -> Column:
 
     def chosen(hashes: Column) -> Column:
         ranked = F.transform(hashes, lambda x, i: F.shiftleft(x, 32).bitwiseOR(i.cast("long")))
-        starts = _span(F.lit(0), F.size(hashes) - (window + words - 1))
-        least = _let(ranked, lambda r: F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(r, i + 1, window)))))
-        at = F.transform(least, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+        count = F.greatest(F.size(hashes) - (window + words - 2), F.lit(0))
+        least = F.slice(_over_runs(ranked, window, F.least), F.lit(1), count)
+        new = _let(least, lambda m: F.filter(m, lambda x, i: (i == 0) | (x != F.get(m, i - 1))))
+        at = F.transform(new, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
         return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, words)).alias("hash")))
 
     return _let(_word_hashes(text), chosen)
@@ -49,9 +62,9 @@ def _windows(text: Column, anchors: Column, words: int, min_words: int) -> Colum
     def around(hashes: Column) -> Column:
         last = F.size(hashes) - min_words
         starts = F.flatten(F.transform(anchors, lambda i: _span(F.greatest(i - (min_words - words), F.lit(0)), F.least(i, last))))
-        return F.transform(F.array_distinct(starts), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, min_words)).alias("hash")))
+        return F.transform(F.array_distinct(starts), lambda i: F.struct(i.alias("at"), F.get(hashes, i).alias("hash")))
 
-    return _let(_word_hashes(text), around)
+    return _let(_over_runs(_word_hashes(text), min_words, F.xxhash64), around)
 
 
 def _passages(tokens: Column, starts: Column, min_words: int) -> Column:
@@ -109,11 +122,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str =
     empty. NULL and empty texts stay as they are. Rows with equal id and text
     are one document: they keep or lose the same passages.
 
-    Anchors, about one for every eight words, tell which stretches of text may be
+    Anchors, about one for every ten words, tell which stretches of text may be
     repeated. Only there every run of ``min_words`` words is compared. Copies
     of a whole text are found by its hash and take no part in that.
     """
-    words = max(1, min_words // 2)
+    words = max(1, min_words // 3)
     own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).where("text != ''")
     firsts = own.groupBy("text_hash").agg(F.min(F.struct("id")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = own.select("id", "text_hash").join(firsts, "text_hash").where("not (id <=> first.id)").select("id", "text_hash").distinct()
