@@ -117,7 +117,7 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, passes: int = 12, b
         "hidden": draw(FILTERS + 1, HIDDEN) * 2, "hidden_bias": np.full(HIDDEN, 0.1, np.float32), "out": draw(HIDDEN), "out_bias": np.zeros((), np.float32),
     }
     mean, square, steps = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-    if 0 < labels.mean() < 1:
+    if len(labels) and 0 < labels.mean() < 1:
         total = passes * -(-len(labels) // batch)
         for _ in range(passes):
             order = random.permutation(len(labels))
