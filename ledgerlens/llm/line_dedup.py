@@ -40,29 +40,36 @@ def _over_runs(values: Column, size: int, combine: Callable[[Column, Column], Co
 
 
 def _anchors(text: Column, window: int, words: int) -> Column:
-    """Position and hash of runs of ``words`` words that begin at the word with the least hash of any ``window`` words.
+    """Hashes of runs of ``words`` words that begin at the word with the least hash of ``window`` words.
 
-    The choice depends on those words alone, so every repeat of ``window + words - 1`` words has an anchor in common.
+    ``at`` and ``more`` tell for which windows a run is that: those that begin at ``at`` or up to ``more`` words
+    later. The choice depends on ``window + words - 1`` words alone, so their repeats have the same anchor.
     """
 
     def chosen(hashes: Column) -> Column:
         ranked = F.transform(hashes, lambda x, i: F.shiftleft(x, 32).bitwiseOR(i.cast("long")))
         count = F.greatest(F.size(hashes) - (window + words - 2), F.lit(0))
-        least = F.slice(_over_runs(ranked, window, F.least), F.lit(1), count)
-        new = _let(least, lambda m: F.filter(m, lambda x, i: (i == 0) | (x != F.get(m, i - 1))))
-        at = F.transform(new, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
-        return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, words)).alias("hash")))
+
+        def anchors(least: Column) -> Column:
+            starts = F.filter(_span(F.lit(0), count - 1), lambda i: (i == 0) | (F.get(least, i) != F.get(least, i - 1)))
+            place = lambda i: F.get(least, i).bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+            return _let(starts, lambda all_: F.transform(all_, lambda i, k: F.struct(
+                i.alias("at"),
+                (F.coalesce(F.get(all_, k + 1), count) - i - 1).alias("more"),
+                F.xxhash64(F.slice(hashes, place(i) + 1, words)).alias("hash"),
+            )))
+
+        return _let(_over_runs(ranked, window, F.least), anchors)
 
     return _let(_word_hashes(text), chosen)
 
 
-def _windows(text: Column, anchors: Column, words: int, min_words: int) -> Column:
-    """Position and hash of all runs of ``min_words`` words that hold one of the anchors."""
+def _windows(text: Column, anchors: Column, min_words: int) -> Column:
+    """Position and hash of all runs of ``min_words`` words whose anchor is one of ``anchors``."""
 
     def around(hashes: Column) -> Column:
-        last = F.size(hashes) - min_words
-        starts = F.flatten(F.transform(anchors, lambda i: _span(F.greatest(i - (min_words - words), F.lit(0)), F.least(i, last))))
-        return F.transform(F.array_distinct(starts), lambda i: F.struct(i.alias("at"), F.get(hashes, i).alias("hash")))
+        starts = F.flatten(F.transform(anchors, lambda a: F.sequence(a["at"], a["at"] + a["more"])))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.get(hashes, i).alias("hash")))
 
     return _let(_over_runs(_word_hashes(text), min_words, F.xxhash64), around)
 
@@ -135,12 +142,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str =
     anchors = stage(own.select("id", "text_hash", F.inline(_anchors(F.col("text"), min_words - words + 1, words))), "anchors")
     places = anchors.select("hash", F.col("text_hash").bitwiseXOR(F.col("at").cast("long")).alias("place"))
     often = places.groupBy("hash").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("hash")
-    found = anchors.join(stage(often, "repeated-anchors"), "hash", "left_semi").groupBy("id", "text_hash").agg(F.collect_set("at").alias("anchors"))
+    found = anchors.join(stage(often, "repeated-anchors"), "hash", "left_semi").groupBy("id", "text_hash").agg(F.collect_set(F.struct("at", "more")).alias("anchors"))
     found = found.join(copies.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")), F.expr("id <=> _id and text_hash = _hash"), "left_anti")
     found = stage(found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "anchors"), "suspects")
 
     same = F.expr("id <=> _id and text_hash = _hash")
-    windows = own.join(found, same).select("id", "text_hash", F.inline(_windows(F.col("text"), F.col("anchors"), words, min_words)))
+    windows = own.join(found, same).select("id", "text_hash", F.inline(_windows(F.col("text"), F.col("anchors"), min_words)))
     windows = stage(windows, "windows")
     first = windows.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = windows.join(first.drop("n"), "hash")
