@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.intervals import expand_months
-from ledgerlens.functions.numeric import ratio
+from ledgerlens.functions.numeric import money_to_cents, ratio, round_ratio_decimal
 from ledgerlens.functions.spine import month_spine
 from ledgerlens.sources import clean
 
@@ -109,3 +109,17 @@ def annual_revenue_retention(history: DataFrame, start: dt.date, end: dt.date) -
         ratio("end_mrr", "start_mrr").alias("net_retention"),
         ratio("_kept", "start_mrr").alias("gross_retention"),
     )
+
+
+def recognized_revenue(history: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Each subscription's days in every month from ``start`` to ``end``, and the revenue earned on them.
+
+    A day earns the monthly price in force on it divided by the days of its month. The sum over a month is
+    rounded once, half up. An unknown price earns nothing.
+    """
+    months = expand_months(history, "valid_from", "valid_to", start, end)
+    last = F.last_day("month")
+    days = F.date_diff(F.least("valid_to", last), F.greatest("valid_from", "month")) + 1
+    cents = F.coalesce(money_to_cents("monthly_price"), F.lit(0)) * days
+    months = months.groupBy("subscription_id", "month", "account_id").agg(F.sum(days).cast("int").alias("days"), F.sum(cents).alias("cents"))
+    return months.withColumn("revenue", round_ratio_decimal("cents", F.day(last) * 100, 2)).drop("cents")

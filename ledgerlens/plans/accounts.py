@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import accounts, plan_history
-from ledgerlens.plans.common import REPORT_END, tables
+from ledgerlens.plans.common import REPORT_END, REPORT_START, tables
 from ledgerlens.sources import sinks
 
 
@@ -19,6 +19,13 @@ def subscription_plan_history(spark: SparkSession, root: str, out: str | None =
     return sinks.write_snapshot(plan_history.plan_history(subs, changes), f"{folder}/history")
 
 
+def recognized_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Table for finance: the revenue that each subscription earned in each month, day by day."""
+    history = plan_history.plan_history(*tables(spark, root, "subscriptions", "plan_changes"))
+    revenue = plan_history.recognized_revenue(history, REPORT_START, REPORT_END)
+    return sinks.write_snapshot(revenue, f"{out or sinks.run_folder(spark, 'recognized_revenue')}/months")
+
+
 def account_overview(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Table for account managers: what each account pays, how many seats are used and what its users buy."""
     overview = accounts.account_overview(*tables(spark, root, "accounts", "subscriptions", "users", "app_events", "purchases"), REPORT_END)
@@ -47,6 +54,16 @@ PLAN_HISTORY_ROWS = """
 
 SUBSCRIPTION_PLAN_HISTORY_SQL = f"WITH {PLAN_HISTORY_ROWS} SELECT * FROM h"
 
+RECOGNIZED_REVENUE_SQL = f"""
+WITH {PLAN_HISTORY_ROWS},
+d AS (
+    SELECT h.subscription_id, c.cal_month AS month, h.account_id, coalesce(h.monthly_price, 0) AS price, day(last_day(c.cal_month)) AS n
+    FROM h JOIN calendar_days c ON c.cal_date >= h.valid_from AND (h.valid_to IS NULL OR c.cal_date <= h.valid_to))
+SELECT subscription_id, month, account_id, count(*)::INTEGER AS days,
+       (((sum(price) * 200)::HUGEINT + any_value(n)) // (2 * any_value(n)) / 100)::DECIMAL(38,2) AS revenue
+FROM d GROUP BY ALL
+"""
+
 ACCOUNT_OVERVIEW_SQL = """
 WITH s AS (
     SELECT account_id, sum(monthly_price) AS mrr, sum(seats) AS seats FROM (SELECT DISTINCT ON (subscription_id) * FROM subscriptions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import payments, unusual
+from ledgerlens.operators import payments, settlements, unusual
 from ledgerlens.plans.common import REPORT_END, REPORT_START, tables
 from ledgerlens.sources import sinks
 
@@ -78,6 +78,16 @@ def settlement_reconciliation(spark: SparkSession, root: str, out: str | None =
     return sinks.write_snapshot(issues, f"{out or sinks.run_folder(spark, 'settlement_reconciliation')}/issues")
 
 
+def merchant_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Table of what each merchant was credited and debited per month, and the balance left."""
+    balances = settlements.merchant_balances(*tables(spark, root, "payments", "settlement_changes"))
+    return sinks.write_snapshot(balances, f"{out or sinks.run_folder(spark, 'merchant_balances')}/months")
+
+
+def merchant_settlement_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long after their first authorization payments are refunded or charged back."""
+    return settlements.merchant_settlement_delay(*tables(spark, root, "payments", "payment_events", "settlement_changes"))
+
 
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.
 
@@ -222,3 +232,27 @@ SELECT * FROM (
                        THEN 'status_missing' END AS issue FROM p)
 WHERE issue IS NOT NULL
 """
+
+MERCHANT_BALANCES_SQL = """
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM payments),
+c AS (
+    SELECT txn_id, changed_at, status = 'authorized' AS stands, coalesce(lag(status = 'authorized') OVER w, false) AS stood
+    FROM (SELECT DISTINCT ON (change_id) * FROM settlement_changes WHERE status IS NOT NULL)
+    WINDOW w AS (PARTITION BY txn_id ORDER BY changed_at, change_id)),
+m AS (
+    SELECT merchant_id, currency, date_trunc('month', changed_at)::DATE AS month,
+           coalesce(sum(amount) FILTER (WHERE stands), 0)::DECIMAL(38,2) AS credited,
+           coalesce(sum(amount) FILTER (WHERE stood), 0)::DECIMAL(38,2) AS debited
+    FROM c JOIN p USING (txn_id) WHERE stands != stood GROUP BY ALL)
+SELECT *, (sum(credited - debited) OVER (PARTITION BY merchant_id, currency ORDER BY month))::DECIMAL(38,2) AS balance FROM m
+"""
+
+MERCHANT_SETTLEMENT_DELAY_SQL = """
+WITH a AS (SELECT transaction_id AS txn_id, min(event_time) AS since FROM payment_events WHERE event_type = 'authorized' GROUP BY 1),
+r AS (
+    SELECT DISTINCT ON (txn_id) txn_id, status AS outcome, (epoch_us(changed_at) - epoch_us(since)) / 86400000000.0 AS days
+    FROM settlement_changes JOIN a USING (txn_id)
+    WHERE status IN ('refunded', 'chargeback') AND changed_at >= since ORDER BY txn_id, changed_at, change_id)
+SELECT merchant_id, outcome, count(*)::BIGINT AS reversed_payments, avg(days) AS avg_days, median(days) AS median_days, max(days) AS max_days
+FROM r JOIN (SELECT DISTINCT txn_id, merchant_id FROM payments) USING (txn_id) GROUP BY ALL
+"""

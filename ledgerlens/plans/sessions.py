@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import sessions, uncertainty
+from ledgerlens.operators import event_sequences, sessions, uncertainty
 from ledgerlens.plans.common import tables
 
 FUNNEL = ("view", "click", "purchase")
@@ -67,6 +67,11 @@ def event_paths(spark: SparkSession, root: str) -> DataFrame:
     return sessions.event_paths(*tables(spark, root, "app_events"))
 
 
+def frequent_event_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered sequences of product events that at least a twentieth of all sessions share."""
+    return event_sequences.frequent_event_sequences(*tables(spark, root, "app_events"))
+
+
 
 # The same results stated in DuckDB SQL over the raw tables, used by the tests.  They
 # sessionize with a plain per-user window, the direct formulation.

@@ -96,6 +96,12 @@ SCHEMAS: dict[str, StructType] = {
         ("event_type", StringType()),
         ("reason_code", StringType()),
     ),
+    "settlement_changes": _schema(
+        ("change_id", LongType()),
+        ("txn_id", LongType()),
+        ("changed_at", TimestampNTZType()),
+        ("status", StringType()),
+    ),
     "fx_rates": _schema(
         ("rate_date", DateType()),
         ("currency", StringType()),
