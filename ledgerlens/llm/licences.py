@@ -95,24 +95,31 @@ EQUIVALENT_SPELLINGS = [
 ]
 
 #: What is compared as an entire text, the widest first.
-SCOPES = ("document", "passage", "paragraph", "line")
+SCOPES = ("document", "passage", "paragraph", "line", "sentence")
 #: Known texts of so many characters are also found as a passage of any number of lines and paragraphs.
 PASSAGE = 200
 #: A passage is looked up where a line begins with as many words of a known text.
 FIRST_WORDS = 4
 
-#: A copyright line up to its end or to a reservation of rights; lines of a licence that speak of copyright are none.
+#: Stands where a sentence begins within a line.
+_SENTENCE = "\ue000"
+#: A copyright line up to its end or to what it says about rights; lines of a licence that speak of copyright are none.
 _COPYRIGHT_LINE = (
-    r"(?m)^[\s*#/;-]*(?:copyright[\s:]*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)\s*(?:copyright|\d{4})|©)(?:(?!all rights reserved).)*"
+    r"(?m)^[\s*#/;-]*(?:copyright[\s:]*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)\s*(?:copyright|\d{4})|©)(?:(?!all rights reserved|(?:released|licensed) under).)*"
 )
 
 
 def canonical(text: Column | str) -> Column:
-    """Lower case, one spelling, no copyright lines and no punctuation; line breaks stay."""
-    out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """Lower case, one spelling, no copyright lines and no punctuation; line breaks and begins of sentences stay."""
+    out = F.regexp_replace(F.lower(text), r"(?<=[.!?;:])[ \t]+", f" {_SENTENCE}")
+    out = F.regexp_replace(out, _COPYRIGHT_LINE, "")
     for spelling, standard in EQUIVALENT_SPELLINGS:
         out = F.replace(out, F.lit(spelling), F.lit(standard))
-    return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(out, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE}]+", " ")
+
+
+def _in_lines(marked: Column) -> Column:
+    return F.translate(marked, _SENTENCE, " ")
 
 
 def _one_line(text: Column) -> Column:
@@ -123,25 +130,44 @@ def _digests(part: Column) -> Column:
     return F.transform(part, lambda x: F.sha2(_one_line(x), 256))
 
 
+def _heads(known: list[str]) -> str:
+    """A pattern for the first words of all known texts."""
+    return "|".join(sorted({" ".join(x.split(" ")[:FIRST_WORDS]).replace(" ", r"\s+") for x in known}))
+
+
 def _passages(text: Column, known: list[str]) -> Column:
     """Digests of what follows each line that begins like a known text, cut to the length of every such text."""
     known = [x for x in known if len(x) >= PASSAGE]
-    heads = sorted({" ".join(x.split(" ")[:FIRST_WORDS]) for x in known})
-    if not heads:
-        return F.array().cast("array<string>")
-    heads = "|".join(x.replace(" ", r"\s+") for x in heads)
-    begin = rf"(?m)^ *(?=(?:{heads})\b)"
-    lengths = F.array(*[F.lit(n) for n in sorted({len(x) for x in known})])
+    nothing = F.array().cast("array<string>")
+    if not known:
+        return nothing
+    begin = rf"(?m)^ *(?=(?:{_heads(known)})\b)"
+    lengths = sorted({len(x) for x in known})
+    # No more than the longest text is ever put together. Each part begins with some words, so so many parts hold it.
+    longest = lengths[-1] + 1
+    most = longest // min(len(" ".join(x.split(" ")[:FIRST_WORDS])) for x in known) + 2
 
     def cut(rest: Column) -> Column:
-        whole = F.filter(lengths, lambda n: (F.length(rest) >= n) & F.substring(rest, n + 1, F.lit(1)).isin("", " "))
+        whole = F.filter(F.array(*map(F.lit, lengths)), lambda n: (F.length(rest) >= n) & F.substring(rest, n + 1, F.lit(1)).isin("", " "))
         return F.transform(whole, lambda n: F.sha2(F.substring(rest, F.lit(1), n), 256))
 
     def found(parts: Column) -> Column:
-        rest = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: _one_line(F.array_join(F.slice(parts, i, F.size(parts)), " ")))
-        return F.flatten(F.transform(rest, cut))
+        rest = lambda i: F.substring(F.array_join(F.slice(parts, i + 1, most), " "), 1, longest)
+        return F.flatten(F.transform(parts, lambda _, i: F.flatten(F.transform(F.array(rest(i)), cut))))
+
+    parts = F.transform(F.split(text, begin), lambda x: F.substring(_one_line(x), 1, longest))
+    return F.when(text.rlike(begin), F.flatten(F.transform(F.array(F.filter(parts, lambda x: x != "")), found))).otherwise(nothing)
+
 
-    return F.when(text.rlike(begin), F.flatten(F.transform(F.array(F.split(text, begin)), found))).otherwise(F.array().cast("array<string>"))
+def _sentences(text: Column, known: list[str]) -> Column:
+    """Digests of the sentences that begin like a short known text. They may go on over lines, or begin with one."""
+    known = [x for x in known if len(x) < PASSAGE]
+    nothing = F.array().cast("array<string>")
+    if not known:
+        return nothing
+    begin = rf"(?:{_heads(known)})\b"
+    parts = F.concat(F.split(text, rf"{_SENTENCE}|\n\s*\n"), F.split(text, rf"{_SENTENCE}|\n"))
+    return F.when(text.rlike(begin), _digests(F.filter(parts, lambda x: x.rlike(rf"^\s*{begin}")))).otherwise(nothing)
 
 
 def _at_level(digests: str, level: int) -> Column:
@@ -154,20 +180,21 @@ def scan_licences(
     """Find documents that are, or contain, the entire text of a known licence or notice.
 
     ``known`` lists (licence, text). Returns ``id_col``, ``licence`` and
-    ``scope`` (``document``, ``passage``, ``paragraph`` or ``line``, the widest that
+    ``scope`` (``document``, ``passage``, ``paragraph``, ``line`` or ``sentence``, the widest that
     matches), one row for each document row and licence. A passage begins with a line and may
     have any number of lines and paragraphs; notices under ``PASSAGE`` characters
-    must be a whole paragraph or line. Texts without a licence,
+    must be a whole paragraph, line or sentence. Texts without a licence,
     NULL and empty ones give no row. The catalogue is small, so Spark may send it
     to all tasks; texts are not shuffled.
     """
     spark = docs.sparkSession
     texts = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
-    listed = spark.range(1).select(F.inline(texts)).select("licence", _one_line(canonical("text")).alias("text")).distinct().collect()
+    listed = spark.range(1).select(F.inline(texts)).select("licence", _one_line(_in_lines(canonical("text"))).alias("text")).distinct().collect()
     digests = [F.struct(F.lit(r["licence"]).alias("licence"), F.lit(hashlib.sha256(r["text"].encode()).hexdigest()).alias("digest")) for r in listed]
     catalogue = spark.range(1).select(F.inline(F.array(*digests)))
 
-    units = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), canonical(text_col).alias("text"))
+    units = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), canonical(text_col).alias("marked"))
+    units = units.select("id", "row", "marked", _in_lines(F.col("marked")).alias("text"))
     units = units.select(
         "id",
         "row",
@@ -175,6 +202,7 @@ def scan_licences(
         _passages(F.col("text"), [r["text"] for r in listed]).alias("passage"),
         _digests(F.split("text", r"\n\s*\n")).alias("paragraph"),
         _digests(F.split("text", "\n")).alias("line"),
+        _sentences(F.col("marked"), [r["text"] for r in listed]).alias("sentence"),
     )
     scopes = [_at_level(scope, level) for level, scope in enumerate(SCOPES)]
     units = units.select("id", "row", F.inline(F.concat(*scopes)))
