@@ -141,7 +141,7 @@ def transaction_final_status(payments: DataFrame, events: DataFrame, out: str) -
     loads, stored = sinks.load_count(spark, store), sinks.read_loads(spark, store, schema)
     new_events = sinks.read_loads(spark, store, schema, sinks.covered_loads(spark, f"{out}/status"))
     txns = payments.select("txn_id").distinct()
-    current = sinks.read_snapshot(spark, f"{out}/status")
+    current = sinks.read_snapshot(spark, f"{out}/status", ["txn_id"])
     touched = new_events.select(F.col("transaction_id").alias("txn_id"))
     if current is not None:
         touched = touched.unionByName(sinks.anti_join_keys(txns, current, ["txn_id"]))
@@ -174,7 +174,7 @@ def upsert_current_stock(snapshots: DataFrame, out: str) -> DataFrame:
     cols = ["sku", "inventory_date", "inventory_qty", "recorded_at"]
     order = ["inventory_date", "recorded_at"]
     batch = latest_per_key(snapshots.select(*cols).dropDuplicates(), ["sku"], order)
-    current = sinks.read_snapshot(spark, f"{out}/current")
+    current = sinks.read_snapshot(spark, f"{out}/current", ["sku"])
     if current is not None:
         touched = current.join(batch.select("sku"), "sku", "left_semi").select(*cols)
         batch = latest_per_key(batch.unionByName(touched), ["sku"], order)
@@ -195,7 +195,7 @@ def build_sessions_table(events: DataFrame, out: str, gap_minutes: int = 30) ->
     store, schema = f"{out}/events", SCHEMAS["app_events"]
     sinks.append_new(valid.select(*schema.fieldNames()), store, ["event_id"])
     loads, affected = sinks.load_count(spark, store), sinks.read_loads(spark, store, schema)
-    current = sinks.read_snapshot(spark, f"{out}/sessions")
+    current = sinks.read_snapshot(spark, f"{out}/sessions", ["user_id"])
     if current is not None:
         covered = sinks.covered_loads(spark, f"{out}/sessions")
         users = sinks.read_loads(spark, store, schema, covered).select("user_id").distinct()

@@ -6,12 +6,14 @@ Two table disciplines cover every job:
   only the rows whose key is not in the table yet (a left anti-join), so a
   rerun, or a restart after a stopped run, adds nothing twice and never
   rewrites existing files.
-* **Snapshot tables** (current state maintained by merge).  Each commit
-  writes a complete new version under ``<path>/snapshot=<n>``; readers use the
-  newest version whose commit marker (``_SUCCESS``) exists.  ``merge_snapshot``
-  builds the new version as "old rows whose key was not recomputed" plus
-  "recomputed rows", which is what ``MERGE INTO ... WHEN MATCHED UPDATE WHEN NOT
-  MATCHED INSERT`` does on table formats that support it.  Older versions stay
+* **Snapshot tables** (current state).  ``write_snapshot`` writes a complete new
+  version under ``<path>/snapshot=<n>``. ``merge_snapshot`` writes only the recomputed
+  rows, under ``<path>/changes=<n>``: for readers they take the place of all earlier rows
+  with the same keys, which is what ``MERGE INTO ... WHEN MATCHED UPDATE WHEN NOT
+  MATCHED INSERT`` does on table formats that support it.  When the changes have grown to
+  a good part of the version below them, they are written out as a new one, so
+  over time each row is rewritten only a few times.  Only parts with a commit
+  marker (``_SUCCESS``) count.  Older versions stay
   in place for readers that are still using them; expiring them is left to the
   table's owner.
 
@@ -133,21 +135,50 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch={batch_id}.{len(tries)}")
 
 
-def _newest(spark: SparkSession, path: str) -> tuple[tuple[int, ...], str] | None:
-    done = [(n, folder) for n, folder, done in _parts(spark, path, "snapshot") if done]
-    return done[-1] if done else None
+#: Changes are written out as a new version when there are so many parts of them, or when they have this share of its bytes.
+MOST_CHANGES = 20
+MOST_SHARE = 0.5
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of the snapshot table at ``path`` (None if there is none)."""
-    newest = _newest(spark, path)
-    return spark.read.parquet(newest[1]) if newest else None
+def _versions(spark: SparkSession, path: str) -> tuple[list, list]:
+    """The newest committed version of the snapshot table at ``path`` and the committed changes since."""
+    base = [(n, folder) for n, folder, done in _parts(spark, path, "snapshot") if done][-1:]
+    changes = [(n, folder) for n, folder, done in _parts(spark, path, "changes") if done and base and n[0] > base[0][0][0]]
+    return base, changes
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    return max(_next(_parts(spark, path, kind)) for kind in ("snapshot", "changes"))
+
+
+def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame | None:
+    """The current rows of the snapshot table at ``path`` (None if there is none).
+
+    ``keys`` must be those that the table is merged by, if it is.
+    """
+    base, changes = _versions(spark, path)
+    if not base:
+        return None
+    table = spark.read.parquet(base[0][1])
+    if not changes:
+        return table
+    parts = [spark.read.schema(table.schema).parquet(folder).withColumn("_version", F.lit(n[0])) for n, folder in changes]
+    changed = parts[0]
+    for part in parts[1:]:
+        changed = changed.union(part)
+    newest = changed.groupBy(*keys).agg(F.max("_version").alias("_version"))
+    kept = anti_join_keys(table, newest, keys)
+    if len(parts) > 1:
+        newest = newest.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_version").alias("_newest"))
+        same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+        changed = changed.join(newest, [F.col("_version") == F.col("_newest"), *same], "left_semi")
+    return kept.unionByName(changed.drop("_version"))
 
 
 def covered_loads(spark: SparkSession, path: str) -> int:
-    """How many loads of its source table the newest version of the snapshot table at ``path`` covers."""
-    newest = _newest(spark, path)
-    return newest[0][1] if newest else 0
+    """How many loads of its source table the snapshot table at ``path`` covers."""
+    base, changes = _versions(spark, path)
+    return (base + changes)[-1][0][1] if base else 0
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), loads: int = 0) -> DataFrame:
@@ -155,7 +186,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), l
 
     ``loads`` tells how many loads of a source table the version covers.
     """
-    target = f"{path.rstrip('/')}/snapshot={_next(_parts(df.sparkSession, path, 'snapshot'))}.{loads}"
+    target = f"{path.rstrip('/')}/snapshot={_next_version(df.sparkSession, path)}.{loads}"
     if partition_by:
         df = df.repartitionByRange(*partition_by)
     writer = df.write.mode("errorifexists")
@@ -165,14 +196,24 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), l
     return df.sparkSession.read.parquet(target)
 
 
-def merge_snapshot(updates: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), loads: int = 0) -> DataFrame:
-    """Upsert ``updates`` (each key once) into the snapshot table at ``path`` and return the new version.
+def _bytes(spark: SparkSession, folder: str) -> int:
+    fs, p = _fs(spark, folder)
+    return fs.getContentSummary(p).getLength()
+
+
+def merge_snapshot(updates: DataFrame, path: str, keys: Sequence[str], loads: int = 0) -> DataFrame:
+    """Upsert ``updates`` into the snapshot table at ``path`` and return its current rows.
 
-    Rows whose key appears in ``updates`` are replaced; all other rows are kept.
+    All rows whose key appears in ``updates`` are replaced; all others are kept and, as a rule, not written again.
     """
-    current = read_snapshot(updates.sparkSession, path)
-    merged = updates
-    if current is not None:
-        kept = anti_join_keys(current, updates, keys)
-        merged = kept.unionByName(updates.select(*current.columns))
-    return write_snapshot(merged, path, partition_by, loads)
+    spark = updates.sparkSession
+    base, _ = _versions(spark, path)
+    if not base:
+        return write_snapshot(updates, path, loads=loads)
+    columns = spark.read.parquet(base[0][1]).columns
+    updates.select(*columns).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/changes={_next_version(spark, path)}.{loads}")
+    _, changes = _versions(spark, path)
+    current = read_snapshot(spark, path, keys)
+    if len(changes) >= MOST_CHANGES or sum(_bytes(spark, x) for _, x in changes) > MOST_SHARE * _bytes(spark, base[0][1]):
+        return write_snapshot(current, path, loads=loads)
+    return current

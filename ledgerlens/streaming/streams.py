@@ -91,7 +91,7 @@ def sessionize_events(stream: DataFrame, out: str, checkpoint: str, gap_minutes:
         ingest.build_sessions_table(batch, out, gap_minutes)
 
     run_to_end(stream, handle, checkpoint)
-    current = sinks.read_snapshot(spark, f"{out.rstrip('/')}/sessions")
+    current = sinks.read_snapshot(spark, f"{out.rstrip('/')}/sessions", ["user_id"])
     cols = ["user_id", "session_number", "session_start", "session_end", "event_count"]
     if current is None:
         return spark.createDataFrame([], "user_id bigint, session_number bigint, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint")
@@ -162,7 +162,7 @@ def authorization_rates(stream: DataFrame, payments: DataFrame, out: str, checkp
         sinks.merge_snapshot(rates, rates_path, ["merchant_id", "day"])
 
     run_to_end(outcomes, handle, checkpoint, mode="update")
-    rates = sinks.read_snapshot(spark, rates_path)
+    rates = sinks.read_snapshot(spark, rates_path, ["merchant_id", "day"])
     if rates is None:
         return spark.createDataFrame([], "merchant_id bigint, day date, attempted bigint, authorized bigint, authorization_rate double")
     return rates.withColumn("authorization_rate", F.col("authorized") / F.col("attempted"))

@@ -79,6 +79,24 @@ def test_unfinished_writes_are_passed_over(spark, out):
     assert rows(sinks.read_batches(spark, f"{out}/b", df.schema)) == [(1,), (2,)]
 
 
+def test_merges_write_only_what_changed(spark, out):
+    """Against a plain dictionary: keys may be NULL and have several rows, and changes become a new version at times."""
+    table, path = {}, f"{out}/m"
+    schema = "k long, part long, v long"
+    for step, keys in enumerate([range(40000), [3, None], [3, 50000], [None], range(0, 40000, 2), [7]]):
+        update = {k: [(k, p, 10 * step + p) for p in range(1 + step % 2)] for k in keys}
+        table |= update
+        found = sinks.merge_snapshot(spark.createDataFrame(sum(update.values(), []), schema), path, ["k"], loads=step)
+        want = sorted(sum(table.values(), []), key=str)
+        assert sorted(map(tuple, found.collect()), key=str) == want
+        assert sorted(map(tuple, sinks.read_snapshot(spark, path, ["k"]).collect()), key=str) == want
+        assert sinks.covered_loads(spark, path) == step
+        if step == 3:
+            assert [len(x) for x in sinks._versions(spark, path)] == [1, 3]
+            assert spark.read.parquet(sinks._versions(spark, path)[1][0][1]).count() == 4
+    assert len(sinks._parts(spark, path, "snapshot")) == 2
+
+
 def test_org_chart_deeper_than_a_hundred_levels(spark):
     org = spark.createDataFrame([(i, max(1, i - 1), f"n{i}") for i in range(1, 112)], "employee_id long, manager_id long, name string")
     assert descendants(org).count() == 110
