@@ -51,7 +51,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; every seventh one takes no part in training."""
     held_out = quality.in_fold("doc_id", 7, 2)
     scored = lm_scores.score_texts(_table(spark, root, "documents"), ~held_out)
-    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte", "known_share")
 
 
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
