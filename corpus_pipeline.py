@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import line_dedup, mixing, ngram_join, quality, tokens, word_table
@@ -18,31 +18,31 @@ from ledgerlens.sources.scratch import stage
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. It learns from the labelled ones among ``docs``."""
     weights = quality.fit_quality(docs.select("doc_id", "text"), spark.read.parquet(f"{root}/labels.parquet"))
-    return quality.score_quality(docs, weights, out="_score").where(F.col("_score") >= quality.KEEP).drop("_score")
+    return _unpacked(quality.score_quality(_packed(docs), weights).where(F.col("score") >= quality.KEEP), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take repeated passages out of all but their first document; drop documents of which nothing is left."""
-    rest = line_dedup.remove_repeated_passages(docs)
-    return rest.where("removed_words = 0 or trim(text) != ''").withColumn("n_chars", _length(rest)).select(docs.columns)
+    rest = line_dedup.remove_repeated_passages(_packed(docs))
+    return _unpacked(rest.where("removed_words = 0 or trim(text) != ''"), docs, n_chars=_length(rest))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id, and of equal ids one text and row."""
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    docs = docs.withColumn("_key", key)
+    every, docs = docs, _packed(docs).withColumn("_key", key)
     found = stage(ngram_join.near_duplicates(docs, id_col="_key"), "near-duplicates")
     others = found.where("_key > component_id").select("_key").distinct()
     repeated = found.where("_key = component_id and n_shingles > 0").groupBy("_key").count().where("count > 1").select("_key")
     others, repeated = stage(others, "other-members"), stage(repeated, "repeated-rows")
     once = docs.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return docs.join(others.union(repeated), "_key", "left_anti").unionByName(once).select(*[c for c in docs.columns if c != "_key"])
+    return _unpacked(docs.join(others.union(repeated), "_key", "left_anti").unionByName(once), every)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each source's share of words. Texts repeat where a source is too small, and one text per source may be cut."""
-    mixed = mixing.taken_texts(mixing.mix_sources(docs.withColumn("size", mixing.word_count("text"))))
-    return mixed.withColumn("n_chars", _length(mixed)).select(docs.columns)
+    mixed = mixing.taken_texts(mixing.mix_sources(_packed(docs).withColumn("size", mixing.word_count("text"))))
+    return _unpacked(mixed, docs, n_chars=_length(mixed))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,7 +52,19 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return word_table.decode_ids(encoded.drop("text"), tokenizer)
 
 
-def _length(docs: DataFrame):
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, source and text, and all other columns as one, so that their names clash with no working column."""
+    named = [c for c in ("doc_id", "source", "text") if c in docs.columns]
+    return docs.select(*named, F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c not in named]).alias("_others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with those in ``changed`` replaced."""
+    known = {c: F.col(c) for c in ("doc_id", "source", "text")} | changed
+    return packed.select(*[known.get(c, F.col(f"_others.`{c}`")).alias(c) for c in docs.columns])
+
+
+def _length(docs: DataFrame) -> Column:
     return F.length(docs["text"]).cast("long")
 
 
