@@ -260,6 +260,27 @@ def test_encoder_keeps_a_fixed_size(monkeypatch):
         assert ids.tolist() == own.encode(value, add_special_tokens=False).ids and ends.tolist() == [0, len(ids)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_parts_share_texts_but_are_encoded_apart(name):
+    text, own = tokenizer(name)
+    given = []
+
+    class Watched:
+        get_added_tokens_decoder = own.get_added_tokens_decoder
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    plain = [f" w{k * k}'s" for k in range(999)] + ["", "\n", "  é", "<|endoftext|"]
+    for parts in (plain, [*plain, "a<|endoftext|>b<|startoftext|>"], []):
+        ids, sizes = tokens.encode_apart(Watched(), [p.encode() for p in parts])
+        expected = [own.encode(p, add_special_tokens=False).ids for p in parts]
+        assert ids.tolist() == sum(expected, []) and sizes.tolist() == [len(x) for x in expected]
+        if parts is plain:
+            assert len(given) < 10
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows = [(r["doc_id"], r["text"] or "") for r in docs.orderBy(F.desc("doc_id")).collect()]
     found = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
