@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import context_mixing, fingerprints, licences, line_dedup, lm_scores, mixing, phrase_memory, quality, token_files, tokens, word_table
+from ledgerlens.llm import context_mixing, fingerprints, licences, line_dedup, lm_scores, mixing, phrase_memory, quality, tally, token_files, tokens, word_table
 from ledgerlens.llm.text import byte_slices, word_spans
 from ledgerlens.sources.scratch import shared_folder
 
@@ -90,6 +90,24 @@ def test_model_probabilities_add_up_to_one():
         assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_tally_of_any_size(spark):
+    def fold(total, batch):
+        np.add.at(total, batch.column("id").to_numpy(), 1)
+
+    size = tally.PIECE + 7
+    assert tally.tally(spark.range(0, size, 3, 4), fold, size).tolist() == [int(k % 3 == 0) for k in range(size)]
+
+
+def test_weights_are_learned_from_every_training_text(spark, monkeypatch):
+    """Made-up texts of a few words each."""
+    texts, learn, met = [f"text {k} of {k * k}" for k in range(450)], context_mixing._learn, []
+    monkeypatch.setattr(context_mixing, "_learn", lambda x, gate, n, second: met.append(n.sum()) or learn(x, gate, n, second))
+    lm_scores.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") < 400)
+    seen = np.zeros(257, np.int64)
+    context_mixing.count_symbols(seen, pa.RecordBatch.from_arrays([pa.array(texts[:400])], names=["text"]))
+    assert met == [seen @ context_mixing.huffman(seen).lengths] * 3
+
+
 def test_phrases_are_cut_by_what_stands_before():
     texts = [f"Own{i} start " + " ".join(f"w{k}" for k in range(200)) + f" end{i}" for i in range(3)] + ["", " ", "one two  "]
     slices = list(byte_slices(pa.array(texts)))
