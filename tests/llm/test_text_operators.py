@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import textwrap
+import tracemalloc
 import uuid
 import zlib
 from pathlib import Path
@@ -90,6 +91,22 @@ def test_model_probabilities_add_up_to_one():
         assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_model_needs_little_memory_for_texts_without_repeats():
+    """A made-up text of random numbers: hardly any run of bytes comes twice."""
+    texts = pa.array([" ".join(f"{x:x}" for x in np.random.default_rng(2).integers(0, 1 << 32, 110_000))])
+    batch, counts = pa.RecordBatch.from_arrays([texts], names=["text"]), np.zeros(2 * context_mixing.SLOTS, np.int64)
+    seen = np.zeros(257, np.int64)
+    context_mixing.count_symbols(seen, batch)
+    tree = context_mixing.huffman(seen)
+    model = context_mixing.Model(tree, np.zeros(context_mixing.SLOTS, np.float32), np.zeros(1 << 21, np.uint8), np.ones((3, 4, 3), np.float32))
+    for task in (lambda: context_mixing.count_decisions(tree)(counts, batch), lambda: list(context_mixing.log10_probabilities(model, texts))):
+        tracemalloc.start()
+        task()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 150 * len(texts[0].as_py())
+
+
 def test_tally_of_any_size(spark):
     def fold(total, batch):
         np.add.at(total, batch.column("id").to_numpy(), 1)
