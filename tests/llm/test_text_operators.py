@@ -183,6 +183,16 @@ def _own(doc: int, part: str, n: int) -> str:
     return " ".join(f"d{doc}{part}{k}" for k in range(n))
 
 
+def test_only_rows_of_documents_are_kept_between_steps(spark, monkeypatch):
+    """Made-up texts that share a long passage: its many runs of words are never written as a table."""
+    kept, stage = [], line_dedup.stage
+    monkeypatch.setattr(line_dedup, "stage", lambda df, name: kept.append(stage(df, name)) or kept[-1])
+    rows = [(i, f"{_own(i, 'a', 40)} {_own(99, 'same', 300)}") for i in range(5)]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r["removed_words"] for r in found.orderBy("doc_id").collect()] == [0, 300, 300, 300, 300]
+    assert max(df.count() for df in kept) <= len(rows)
+
+
 def test_repeated_passages_inside_lines(spark):
     """Made-up texts: a passage that begins and ends inside a line."""
     passage = " ".join(f"in{k}" for k in range(52))
