@@ -305,6 +305,22 @@ def test_encoder_keeps_a_fixed_size(monkeypatch):
         assert ids.tolist() == own.encode(value, add_special_tokens=False).ids and ends.tolist() == [0, len(ids)]
 
 
+def test_encoder_remembers_many_rare_words(monkeypatch):
+    given = []
+
+    def one_id_each(_, parts):
+        given.append(len(parts))
+        return np.ones(len(parts), np.uint32), np.ones(len(parts), np.int64)
+
+    monkeypatch.setattr(tokens, "encode_apart", one_id_each)
+    encoder = tokens.PartEncoder(tokenizer("byte_bpe_50k.json")[0], tokens.spaced_spans)
+    texts = pa.array([" ".join(f"{k:x}" for k in range(n, n + 50_000)) for n in range(0, 400_000, 50_000)])
+    for _ in range(2):
+        before = sum(given)
+        list(encoder.encode(texts))
+    assert before >= 400_000 and sum(given) - before < before / 3
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_parts_share_texts_but_are_encoded_apart(name):
     text, own = tokenizer(name)
