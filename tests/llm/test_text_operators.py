@@ -321,6 +321,16 @@ def test_encoder_remembers_many_rare_words(monkeypatch):
     assert before >= 400_000 and sum(given) - before < before / 3
 
 
+def test_encoder_beside_common_words_is_small():
+    text, own = tokenizer("word_bpe_49k.json")
+    known = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+    encoder = tokens.PartEncoder(text, word_spans, known)
+    value = " ".join(f"w{k * k % 997}" for k in range(3000))
+    (_, ids, _), = encoder.encode(pa.array([value]))
+    assert ids.tolist() == own.encode(value, add_special_tokens=False).ids
+    assert sum(x.nbytes for x in vars(encoder).values() if isinstance(x, np.ndarray)) < 10e6
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_parts_share_texts_but_are_encoded_apart(name):
     text, own = tokenizer(name)
