@@ -193,6 +193,14 @@ def test_only_rows_of_documents_are_kept_between_steps(spark, monkeypatch):
     assert max(df.count() for df in kept) <= len(rows)
 
 
+def test_runs_of_any_length_are_combined(spark):
+    values = [k * 37 % 101 for k in range(60)]
+    row = spark.range(1).select(F.array(*map(F.lit, values)).alias("v"))
+    for size in (1, 2, 4, 5, 13, 21, 30):
+        found = row.select(line_dedup._over_runs(F.col("v"), size, F.least)).first()[0]
+        assert found[: 61 - size] == [min(values[k : k + size]) for k in range(61 - size)]
+
+
 def test_repeated_passages_inside_lines(spark):
     """Made-up texts: a passage that begins and ends inside a line."""
     passage = " ".join(f"in{k}" for k in range(52))
